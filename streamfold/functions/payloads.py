@@ -277,3 +277,13 @@ def encode_json(*columns: str) -> Column:
     return F.to_json(
         F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}
     ).cast("binary")
+
+
+def reading_names(p: Column) -> Column:
+    """Top-level names of a weather payload that decodes as one object, from :func:`reading_parse`."""
+    return F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"])
+
+
+def user_names(p: Column) -> Column:
+    """Top-level names of a user payload that is a well-formed object, from :func:`user_parse`."""
+    return F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"])

@@ -13,6 +13,7 @@ import uuid
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # RFC 4122 name-based (MD5, version 3) UUIDs of landed API responses live
 # in this namespace, so a response id always maps to the same user id.
@@ -51,14 +52,14 @@ def name_uuid(name: Column, namespace: uuid.UUID = RESPONSE_ID_NAMESPACE) -> Col
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _unicode_fold(texts: pd.Series) -> pd.Series:
     return texts.map(
         lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).casefold()
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _unicode_lower(texts: pd.Series) -> pd.Series:
     return texts.map(
         lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).lower()

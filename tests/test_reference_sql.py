@@ -1,0 +1,28 @@
+import pytest
+
+from streamfold.plans import partials, results, topics, users
+
+from .compare import assert_same_rows
+from .conftest import sf_dir
+
+CASES = [
+    (partials.merge_window_partials, partials.MERGE_WINDOW_PARTIALS_SQL),
+    (partials.daily_rollup_from_partials, partials.DAILY_ROLLUP_FROM_PARTIALS_SQL),
+    (partials.partial_state_lateness, partials.PARTIAL_STATE_LATENESS_SQL),
+    (partials.replayed_partial_batches, partials.REPLAYED_PARTIAL_BATCHES_SQL),
+    (results.results_table_duplicates, results.RESULTS_TABLE_DUPLICATES_SQL),
+    (results.results_table_city_summary, results.RESULTS_TABLE_CITY_SUMMARY_SQL),
+    (topics.topic_partition_summary, topics.TOPIC_PARTITION_SUMMARY_SQL),
+    (topics.duplicate_landed_messages, topics.DUPLICATE_LANDED_MESSAGES_SQL),
+    (topics.message_rate_per_minute, topics.MESSAGE_RATE_PER_MINUTE_SQL),
+    (topics.offset_gaps, topics.OFFSET_GAPS_SQL),
+    (topics.partition_lateness, topics.PARTITION_LATENESS_SQL),
+    (topics.resent_payloads, topics.RESENT_PAYLOADS_SQL),
+    (users.users_by_country, users.USERS_BY_COUNTRY_SQL),
+    (users.profile_field_completeness, users.PROFILE_FIELD_COMPLETENESS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql(spark, query, sql):
+    assert_same_rows(query(spark, sf_dir("sf0.01")), sql)
