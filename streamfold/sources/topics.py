@@ -39,9 +39,14 @@ def stream_topic(
 ) -> DataFrame:
     """Unbounded read of a landed topic from the earliest file.
 
-    New files, including those of new partitions, are read as they land.
+    Files are found in any subfolder, so files of new topic partitions
+    (``<path>/<partition>/...``) are read as they land.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("latestFirst", "false")
+    reader = (
+        spark.readStream.schema(ENVELOPE)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
