@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.tables import (
     RESPONSES,
@@ -23,7 +24,11 @@ from ..schemas import POSITION, USER_FIELDS
 from ..session import new_run_dir
 from ..sources.results_table import AppendOnlyResults
 from ..sources.topics import landed_table_glob, stream_topic
-from .ingest import UserIngestJob, stream_responses
+from ..functions.payloads import encode_json
+from .ingest import USERS_TOPIC_NAME, UserIngestJob, stream_responses
+from .live import drain_then_flush, processing_time_means, watermarked_means
+from .runner import start_continuous
+from .sinks import read_batches, write_batch
 from .users import UserStoreJob, ensure_users_table
 from .weather import WeatherWindowJob
 
@@ -144,3 +149,92 @@ def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "topic_read")
     messages = read_topic_once(spark, landed_table_glob(data_dir, WEATHER_TOPIC), work)
     return messages.select(*POSITION, "key", "value", "timestamp")
+
+
+# -- continuous modes ------------------------------------------------------
+
+
+def weather_processing_time_stream(
+    spark: SparkSession, data_dir: str, window_seconds: int = 5
+) -> DataFrame:
+    """Mean per city per wall-clock window, emitted at window end even after input stops.
+
+    Runs until the landed topic is drained and two more windows have
+    closed, then stops and returns every emitted row.
+    """
+    work = new_run_dir(spark, "weather_processing_time_stream")
+    source = stream_topic(spark, landed_table_glob(data_dir, WEATHER_TOPIC))
+    means = processing_time_means(spark, source, window=f"{window_seconds} seconds")
+    out = f"{work}/means"
+    query = start_continuous(
+        means,
+        lambda df, batch_id: write_batch(df, out, batch_id),
+        f"{work}/checkpoint",
+        interval="1 second",
+    )
+    drain_then_flush(query, flush_seconds=2 * window_seconds + 2)
+    rows = read_batches(spark, out)
+    return rows if rows is not None else spark.createDataFrame(
+        [], "window_start TIMESTAMP, window_end TIMESTAMP, city STRING, reading_count BIGINT, average_temperature DOUBLE"
+    )
+
+
+def watermarked_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message-time minute means with ten minutes of allowed lateness; returns emitted rows."""
+    work = new_run_dir(spark, "watermarked_window_average")
+    source = stream_topic(spark, landed_table_glob(data_dir, WEATHER_TOPIC))
+    out = f"{work}/means"
+    query = (
+        watermarked_means(source)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def start_topic_reader(spark: SparkSession, source: str, work_dir: str, interval: str = "1 second") -> StreamingQuery:
+    """Start a continuous reader of a landed topic writing each message once to ``work_dir/messages``.
+
+    Every micro-batch lists the landing folder again, so partitions that
+    appear after the start are read without a restart.
+    """
+    return (
+        stream_topic(spark, source)
+        .dropDuplicates(POSITION)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(processingTime=interval)
+        .start(f"{work_dir}/messages")
+    )
+
+
+def messages_per_partition(messages: DataFrame) -> DataFrame:
+    """Distinct messages read per topic partition."""
+    return (
+        messages.select(*POSITION)
+        .distinct()
+        .groupBy("topic", "partition")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
+def encode_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users table rows as keyless JSON messages, published to a users topic folder.
+
+    Returns the published messages read back: id, key (NULL) and value.
+    """
+    work = new_run_dir(spark, "encode_user_messages")
+    rows = read_table(spark, data_dir, USERS_TABLE)
+    messages = rows.select(
+        "id",
+        F.lit(None).cast("binary").alias("key"),
+        encode_json(*USER_FIELDS).alias("value"),
+        F.lit(USERS_TOPIC_NAME).alias("topic"),
+    )
+    # The write raises on failure, which fails the job.
+    messages.write.mode("overwrite").parquet(f"{work}/users_topic")
+    return spark.read.parquet(f"{work}/users_topic").select("id", "key", "value")
