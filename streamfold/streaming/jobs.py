@@ -27,7 +27,7 @@ from ..sources.topics import landed_table_glob, stream_topic
 from ..functions.payloads import encode_json
 from .ingest import USERS_TOPIC_NAME, UserIngestJob, stream_responses
 from .live import drain_then_flush, processing_time_means, watermarked_means
-from .runner import start_continuous
+from .runner import start_continuous, start_writer
 from .sinks import read_batches, write_batch
 from .users import UserStoreJob, ensure_users_table
 from .weather import WeatherWindowJob
@@ -132,15 +132,13 @@ def read_topic_once(spark: SparkSession, source: str, work_dir: str) -> DataFram
     so a restart neither loses nor repeats a message.
     """
     out = f"{work_dir}/messages"
-    query = (
-        stream_topic(spark, source)
-        .dropDuplicates(POSITION)
-        .writeStream.format("parquet")
+    stream = stream_topic(spark, source).dropDuplicates(POSITION)
+    writer = (
+        stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start(out)
     )
-    query.awaitTermination()
+    start_writer(writer, stream, path=out).awaitTermination()
     return spark.read.parquet(out)
 
 
@@ -184,15 +182,14 @@ def watermarked_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "watermarked_window_average")
     source = stream_topic(spark, landed_table_glob(data_dir, WEATHER_TOPIC))
     out = f"{work}/means"
-    query = (
-        watermarked_means(source)
-        .writeStream.format("parquet")
+    means = watermarked_means(source)
+    writer = (
+        means.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
-        .start(out)
     )
-    query.awaitTermination()
+    start_writer(writer, means, path=out).awaitTermination()
     return spark.read.parquet(out)
 
 
@@ -202,14 +199,13 @@ def start_topic_reader(spark: SparkSession, source: str, work_dir: str, interval
     Every micro-batch lists the landing folder again, so partitions that
     appear after the start are read without a restart.
     """
-    return (
-        stream_topic(spark, source)
-        .dropDuplicates(POSITION)
-        .writeStream.format("parquet")
+    stream = stream_topic(spark, source).dropDuplicates(POSITION)
+    writer = (
+        stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(processingTime=interval)
-        .start(f"{work_dir}/messages")
     )
+    return start_writer(writer, stream, path=f"{work_dir}/messages")
 
 
 def messages_per_partition(messages: DataFrame) -> DataFrame:

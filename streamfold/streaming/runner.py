@@ -2,16 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _shuffle_partitions(stream: DataFrame, partitions: int | None) -> Iterator[None]:
+    """Start a query with its own shuffle and state partition count.
+
+    A streaming query takes a copy of the session configuration when it
+    starts, and the number of state partitions of its stateful operators
+    is then fixed in the checkpoint. The session value is restored at
+    once, so the choice does not leak into other work.
+    """
+    session = stream.sparkSession
+    if partitions is None:
+        partitions = session.sparkContext.defaultParallelism
+    before = session.conf.get(_SHUFFLE_PARTITIONS)
+    session.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        session.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def start_writer(writer: DataStreamWriter, stream: DataFrame, partitions: int | None = None, path: str | None = None) -> StreamingQuery:
+    """Start ``writer`` (built on ``stream``) with ``partitions`` shuffle and state partitions.
+
+    ``partitions`` defaults to the cluster's default parallelism (its
+    total task slots), which sizes per-batch shuffles and state stores to
+    the cluster rather than to a fixed session default.
+    """
+    with _shuffle_partitions(stream, partitions):
+        return writer.start(path) if path else writer.start()
+
 
 def run_until_drained(
-    stream: DataFrame, process_batch: BatchFn, checkpoint: str, name: str | None = None
+    stream: DataFrame,
+    process_batch: BatchFn,
+    checkpoint: str,
+    name: str | None = None,
+    partitions: int | None = None,
 ) -> list[int]:
     """Process everything available now, then stop; returns the batch ids run.
 
@@ -26,7 +64,7 @@ def run_until_drained(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    query = start_writer(writer, stream, partitions)
     query.awaitTermination()
     return sorted(
         {int(p["batchId"]) for p in query.recentProgress if p.get("numInputRows", 0) > 0}
@@ -40,6 +78,7 @@ def start_continuous(
     interval: str = "1 second",
     name: str | None = None,
     output_mode: str = "append",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that runs a micro-batch every ``interval`` until stopped."""
     writer = (
@@ -50,4 +89,4 @@ def start_continuous(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start_writer(writer, stream, partitions)
