@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import READING_FIELDS, USER_FIELDS
+from .staging import decide_once, derive_once, parse_once, run_steps
 
 # Name of the column ``from_json`` fills with the raw text of a payload it
 # cannot parse as one JSON object.
@@ -113,30 +114,98 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def parse_once(df: DataFrame, parse: Column, name: str) -> DataFrame:
-    """Add the struct ``parse`` as column ``name``, evaluated once per row.
+def _field_leaves(v: Column, prefix: str) -> list[Column]:
+    """Type, null flag and text of one variant field, each computed once."""
+    return [
+        F.schema_of_variant(v).alias(f"{prefix}_type"),
+        F.is_variant_null(v).alias(f"{prefix}_null"),
+        variant_text(v).alias(f"{prefix}_text"),
+    ]
 
-    Catalyst inlines projected expressions into filters it pushes down,
-    which would parse a payload again for every predicate on a decoded
-    field. Producing the parse from a generator (``inline`` of a
-    one-element array) keeps filters above it, so each payload is parsed
-    exactly once.
-    """
-    return df.select("*", F.inline(F.array(F.struct(parse.alias(name)))))
+
+def _kind(leaves: Column, prefix: str) -> Column:
+    """JSON type of a field from its materialized leaves (see :func:`json_kind`)."""
+    t = leaves[f"{prefix}_type"]
+    return (
+        F.when(t.isNull(), F.lit("missing"))
+        .when(leaves[f"{prefix}_null"], F.lit("null"))
+        .when(t == "STRING", F.lit("string"))
+        .when(t == "BOOLEAN", F.lit("boolean"))
+        .when(t.startswith("OBJECT"), F.lit("object"))
+        .when(t.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
 
 
 def reading_parse(value: Column, strict: bool = True) -> Column:
-    """The expensive part of decoding a weather payload: UTF-8 check, parse, names."""
+    """Parse a weather payload once and extract every leaf the decoders read.
+
+    Returns a struct: ``utf8``, ``is_object`` (one JSON object under the
+    chosen rules), ``unknown`` (a name other than city and temperature;
+    strict only), and for ``city`` and ``temperature`` their variant type
+    text, JSON-null flag and text.
+    """
     text = payload_text(value)
-    return F.struct(
+    parse = F.struct(
         F.is_valid_utf8(text).alias("utf8"),
         _variant_fields(text, READING_FIELDS, _STRICT if strict else _LENIENT).alias("fields"),
         (object_keys(text) if strict else F.lit(None).cast("array<string>")).alias("keys"),
     )
 
+    def leaves(p: Column) -> Column:
+        fields = p["fields"]
+        is_object = fields.isNotNull() & fields[_MALFORMED].isNull()
+        if strict:
+            is_object = is_object & p["keys"].isNotNull()
+        unknown = F.size(F.array_except(p["keys"], F.array(*[F.lit(n) for n in READING_FIELDS]))) > 0
+        return F.struct(
+            p["utf8"].alias("utf8"),
+            is_object.alias("is_object"),
+            unknown.alias("unknown"),
+            *_field_leaves(fields["city"], "city"),
+            *_field_leaves(fields["temperature"], "temp"),
+        )
+
+    return derive_once(parse, leaves)
+
+
+def _strict_steps(p: Column, value: Column) -> list[dict[str, Column]]:
+    """The strict decision as successive steps; each step may use the names of earlier ones."""
+    temp_text = p["temp_text"]
+    c = F.col
+    return [
+        {"_ck": _kind(p, "city"), "_tk": _kind(p, "temp")},
+        {
+            "_city": F.when(c("_ck").isin("string", "number", "boolean"), p["city_text"]),
+            "_defaulted": c("_tk").isin("missing", "null") | ((c("_tk") == "string") & (temp_text == "")),
+            "_numeric": F.when(c("_tk") == "number", temp_text).when(
+                (c("_tk") == "string") & temp_text.rlike(_NUMERIC_TEXT), F.trim(temp_text)
+            ),
+        },
+        {"_temp": F.when(c("_defaulted"), F.lit(0.0)).otherwise(c("_numeric").cast("double"))},
+        {
+            "_reason": F.when(value.isNull(), F.lit("null_value"))
+            .when(~p["utf8"], F.lit("not_utf8"))
+            .when(~p["is_object"], F.lit("not_json"))
+            .when(p["unknown"], F.lit("unknown_field"))
+            .when(c("_city").isNull(), F.lit("bad_city"))
+            .when(c("_temp").isNull() | ~_finite(c("_temp")), F.lit("bad_temperature"))
+        },
+    ]
+
+
+def _strict_result() -> Column:
+    accepted = F.col("_reason").isNull()
+    return F.struct(
+        F.when(accepted, F.col("_city")).alias("city"),
+        F.when(accepted, F.col("_temp")).alias("temperature"),
+        (accepted & F.col("_defaulted")).alias("defaulted"),
+        F.col("_reason").alias("reason"),
+    )
+
 
 def strict_from_parse(value: Column, p: Column) -> Column:
-    """Strictly decoded reading from :func:`reading_parse` output ``p``.
+    """Strictly decoded reading from :func:`reading_parse` output ``p``, as one expression.
 
     Returns ``struct(city, temperature, defaulted, reason)``. ``reason`` is
     NULL for an accepted reading, else the first of ``null_value``,
@@ -145,24 +214,19 @@ def strict_from_parse(value: Column, p: Column) -> Column:
     temperature. ``defaulted`` is true when the temperature was missing,
     null or an empty string and became ``0.0``.
     """
-    parsed, keys = p["fields"], p["keys"]
-    city_v, temp_v = parsed["city"], parsed["temperature"]
-    city_kind, temp_kind = json_kind(city_v), json_kind(temp_v)
-    temp_text = variant_text(temp_v)
-
-    city = F.when(city_kind.isin("string", "number", "boolean"), variant_text(city_v))
+    city_kind, temp_kind = _kind(p, "city"), _kind(p, "temp")
+    temp_text = p["temp_text"]
+    city = F.when(city_kind.isin("string", "number", "boolean"), p["city_text"])
     defaulted = temp_kind.isin("missing", "null") | ((temp_kind == "string") & (temp_text == ""))
     numeric = F.when(temp_kind == "number", temp_text).when(
         (temp_kind == "string") & temp_text.rlike(_NUMERIC_TEXT), F.trim(temp_text)
     )
     temperature = F.when(defaulted, F.lit(0.0)).otherwise(numeric.cast("double"))
-
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in READING_FIELDS]))) > 0
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~p["utf8"], F.lit("not_utf8"))
-        .when(~_is_parsed_object(parsed, keys), F.lit("not_json"))
-        .when(unknown, F.lit("unknown_field"))
+        .when(~p["is_object"], F.lit("not_json"))
+        .when(p["unknown"], F.lit("unknown_field"))
         .when(city.isNull(), F.lit("bad_city"))
         .when(temperature.isNull() | ~_finite(temperature), F.lit("bad_temperature"))
     )
@@ -178,19 +242,18 @@ def strict_from_parse(value: Column, p: Column) -> Column:
 def strict_reading(value: Column) -> Column:
     """Strict decode of a weather payload as one column expression.
 
-    Same result as :func:`strict_from_parse`; prefer
-    :func:`with_strict_reading` on DataFrames that are filtered on the
-    result, so the payload is parsed once. A payload that is the JSON
-    literal ``null`` is not a reading at all; callers drop it with
-    :func:`is_null_literal`.
+    Same result as :func:`with_strict_reading`, which is faster on
+    DataFrames because it computes the decision in steps. A payload that
+    is the JSON literal ``null`` is not a reading at all; callers drop it
+    with :func:`is_null_literal`.
     """
-    return strict_from_parse(value, reading_parse(value))
+    return derive_once(reading_parse(value), lambda p: strict_from_parse(value, p))
 
 
 def with_strict_reading(df: DataFrame, value: str = "value", out: str = "reading") -> DataFrame:
     """Add ``out = struct(city, temperature, defaulted, reason)``, parsing once."""
     parsed = parse_once(df, reading_parse(F.col(value)), "_parse")
-    return parsed.withColumn(out, strict_from_parse(F.col(value), F.col("_parse"))).drop("_parse")
+    return run_steps(parsed, _strict_steps(F.col("_parse"), F.col(value)), _strict_result(), out)
 
 
 def lenient_from_parse(value: Column, p: Column) -> Column:
@@ -201,17 +264,15 @@ def lenient_from_parse(value: Column, p: Column) -> Column:
     and every payload that is NULL, not UTF-8 or not one JSON object, gives
     NULL. Single-quoted names are accepted and trailing text is ignored.
     """
-    parsed = p["fields"]
-    ok = value.isNotNull() & p["utf8"] & parsed.isNotNull() & parsed[_MALFORMED].isNull()
-    city_v, temp_v = parsed["city"], parsed["temperature"]
-    city_kind, temp_kind = json_kind(city_v), json_kind(temp_v)
+    ok = value.isNotNull() & p["utf8"] & p["is_object"]
+    city_kind, temp_kind = _kind(p, "city"), _kind(p, "temp")
     # An object's JSON text comes from a text-typed parse, which keeps its
     # member order; it only runs for the rare object-valued city.
     object_text = F.from_json(payload_text(value), "city STRING", _LENIENT)["city"]
-    city = F.when(city_kind.isin("string", "number"), variant_text(city_v)).when(
+    city = F.when(city_kind.isin("string", "number"), p["city_text"]).when(
         city_kind == "object", object_text
     )
-    temperature = F.when(temp_kind == "number", variant_text(temp_v).cast("double"))
+    temperature = F.when(temp_kind == "number", p["temp_text"].cast("double"))
     return F.struct(
         F.when(ok, city).alias("city"),
         F.when(ok, temperature).alias("temperature"),
@@ -220,13 +281,13 @@ def lenient_from_parse(value: Column, p: Column) -> Column:
 
 def lenient_reading(value: Column) -> Column:
     """Lenient decode of a weather payload as one column expression."""
-    return lenient_from_parse(value, reading_parse(value, strict=False))
+    return derive_once(reading_parse(value, strict=False), lambda p: lenient_from_parse(value, p))
 
 
 def with_lenient_reading(df: DataFrame, value: str = "value", out: str = "reading") -> DataFrame:
     """Add ``out = struct(city, temperature)``, parsing once."""
     parsed = parse_once(df, reading_parse(F.col(value), strict=False), "_parse")
-    return parsed.withColumn(out, lenient_from_parse(F.col(value), F.col("_parse"))).drop("_parse")
+    return decide_once(parsed, lenient_from_parse(F.col(value), F.col("_parse")), out)
 
 
 def user_parse(value: Column) -> Column:
@@ -240,8 +301,26 @@ def user_parse(value: Column) -> Column:
     )
 
 
+def _user_steps(p: Column, value: Column) -> list[dict[str, Column]]:
+    parsed = p["fields"]
+    return [
+        {"_wf": value.isNotNull() & p["utf8"] & _is_parsed_object(parsed, p["keys"])},
+        {
+            "_reason": F.when(value.isNull(), F.lit("null_value"))
+            .when(~p["utf8"], F.lit("not_utf8"))
+            .when(~F.col("_wf"), F.lit("not_json"))
+            .when(parsed["id"].isNull(), F.lit("no_id"))
+        },
+    ]
+
+
+def _user_result(p: Column) -> Column:
+    fields = [F.when(F.col("_wf"), p["fields"][n]).alias(n) for n in USER_FIELDS]
+    return F.struct(*fields, F.col("_reason").alias("reason"))
+
+
 def user_from_parse(value: Column, p: Column) -> Column:
-    """User record from :func:`user_parse` output ``p``.
+    """User record from :func:`user_parse` output ``p``, as one expression.
 
     Returns ``struct(<12 fields>, reason)``. Each field is a JSON string as
     is or the text of a number; missing and null fields are NULL; unknown
@@ -263,13 +342,13 @@ def user_from_parse(value: Column, p: Column) -> Column:
 
 def user_record(value: Column) -> Column:
     """User message decode as one column expression."""
-    return user_from_parse(value, user_parse(value))
+    return derive_once(user_parse(value), lambda p: user_from_parse(value, p))
 
 
 def with_user_record(df: DataFrame, value: str = "value", out: str = "user") -> DataFrame:
     """Add ``out = struct(<12 fields>, reason)``, parsing once."""
     parsed = parse_once(df, user_parse(F.col(value)), "_parse")
-    return parsed.withColumn(out, user_from_parse(F.col(value), F.col("_parse"))).drop("_parse")
+    return run_steps(parsed, _user_steps(F.col("_parse"), F.col(value)), _user_result(F.col("_parse")), out)
 
 
 def encode_json(*columns: str) -> Column:
@@ -279,11 +358,22 @@ def encode_json(*columns: str) -> Column:
     ).cast("binary")
 
 
-def reading_names(p: Column) -> Column:
-    """Top-level names of a weather payload that decodes as one object, from :func:`reading_parse`."""
-    return F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"])
+def reading_names(value: Column) -> Column:
+    """Top-level names of a weather payload that decodes as one object under the strict rules."""
+    text = payload_text(value)
+    parse = F.struct(
+        F.is_valid_utf8(text).alias("utf8"),
+        _variant_fields(text, [], _STRICT).alias("fields"),
+        object_keys(text).alias("keys"),
+    )
+    return derive_once(
+        parse, lambda p: F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"])
+    )
 
 
-def user_names(p: Column) -> Column:
-    """Top-level names of a user payload that is a well-formed object, from :func:`user_parse`."""
-    return F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"])
+def user_names(value: Column) -> Column:
+    """Top-level names of a user payload that is a well-formed JSON object."""
+    return derive_once(
+        user_parse(value),
+        lambda p: F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"]),
+    )
