@@ -137,6 +137,31 @@ def _kind(leaves: Column, prefix: str) -> Column:
     )
 
 
+def _raw_reading_parse(value: Column, strict: bool) -> Column:
+    text = payload_text(value)
+    return F.struct(
+        F.is_valid_utf8(text).alias("utf8"),
+        _variant_fields(text, READING_FIELDS, _STRICT if strict else _LENIENT).alias("fields"),
+        (object_keys(text) if strict else F.lit(None).cast("array<string>")).alias("keys"),
+    )
+
+
+def _reading_leaves(p: Column, strict: bool) -> Column:
+    """Leaves of a raw reading parse ``p``: flags, and type, null flag and text per field."""
+    fields = p["fields"]
+    is_object = fields.isNotNull() & fields[_MALFORMED].isNull()
+    if strict:
+        is_object = is_object & p["keys"].isNotNull()
+    unknown = F.size(F.array_except(p["keys"], F.array(*[F.lit(n) for n in READING_FIELDS]))) > 0
+    return F.struct(
+        p["utf8"].alias("utf8"),
+        is_object.alias("is_object"),
+        unknown.alias("unknown"),
+        *_field_leaves(fields["city"], "city"),
+        *_field_leaves(fields["temperature"], "temp"),
+    )
+
+
 def reading_parse(value: Column, strict: bool = True) -> Column:
     """Parse a weather payload once and extract every leaf the decoders read.
 
@@ -145,28 +170,13 @@ def reading_parse(value: Column, strict: bool = True) -> Column:
     strict only), and for ``city`` and ``temperature`` their variant type
     text, JSON-null flag and text.
     """
-    text = payload_text(value)
-    parse = F.struct(
-        F.is_valid_utf8(text).alias("utf8"),
-        _variant_fields(text, READING_FIELDS, _STRICT if strict else _LENIENT).alias("fields"),
-        (object_keys(text) if strict else F.lit(None).cast("array<string>")).alias("keys"),
-    )
+    return derive_once(_raw_reading_parse(value, strict), lambda p: _reading_leaves(p, strict))
 
-    def leaves(p: Column) -> Column:
-        fields = p["fields"]
-        is_object = fields.isNotNull() & fields[_MALFORMED].isNull()
-        if strict:
-            is_object = is_object & p["keys"].isNotNull()
-        unknown = F.size(F.array_except(p["keys"], F.array(*[F.lit(n) for n in READING_FIELDS]))) > 0
-        return F.struct(
-            p["utf8"].alias("utf8"),
-            is_object.alias("is_object"),
-            unknown.alias("unknown"),
-            *_field_leaves(fields["city"], "city"),
-            *_field_leaves(fields["temperature"], "temp"),
-        )
 
-    return derive_once(parse, leaves)
+def with_reading_leaves(df: DataFrame, value: str, strict: bool) -> DataFrame:
+    """Add ``_parse``, the leaves of :func:`reading_parse`, parsing the payload once."""
+    raw = parse_once(df, _raw_reading_parse(F.col(value), strict), "_raw")
+    return raw.withColumn("_parse", _reading_leaves(F.col("_raw"), strict)).drop("_raw")
 
 
 def _strict_steps(p: Column, value: Column) -> list[dict[str, Column]]:
@@ -252,7 +262,7 @@ def strict_reading(value: Column) -> Column:
 
 def with_strict_reading(df: DataFrame, value: str = "value", out: str = "reading") -> DataFrame:
     """Add ``out = struct(city, temperature, defaulted, reason)``, parsing once."""
-    parsed = parse_once(df, reading_parse(F.col(value)), "_parse")
+    parsed = with_reading_leaves(df, value, strict=True)
     return run_steps(parsed, _strict_steps(F.col("_parse"), F.col(value)), _strict_result(), out)
 
 
@@ -286,7 +296,7 @@ def lenient_reading(value: Column) -> Column:
 
 def with_lenient_reading(df: DataFrame, value: str = "value", out: str = "reading") -> DataFrame:
     """Add ``out = struct(city, temperature)``, parsing once."""
-    parsed = parse_once(df, reading_parse(F.col(value), strict=False), "_parse")
+    parsed = with_reading_leaves(df, value, strict=False)
     return decide_once(parsed, lenient_from_parse(F.col(value), F.col("_parse")), out)
 
 

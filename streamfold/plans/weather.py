@@ -132,15 +132,16 @@ def city_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_cities_by_readings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` cities with the most readings, their rank and share of all readings."""
     per_city = _accepted(spark, data_dir).groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
-    total = per_city.agg(F.sum("readings")).scalar()
-    # Distributed top-k: each partition keeps its best k, then one merge.
-    top = per_city.orderBy(F.desc("readings"), F.asc("city")).limit(k)
+    # One row per city text (a few hundred; it does not grow with the
+    # readings), so the total over all of them is a small single-task window.
+    with_total = per_city.withColumn("_total", F.sum("readings").over(Window.partitionBy()))
+    top = with_total.orderBy(F.desc("readings"), F.asc("city")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("readings"), F.asc("city")))
     return top.select(
         rank.cast("int").alias("rank"),
         "city",
         "readings",
-        (F.col("readings") / total).alias("share"),
+        (F.col("readings") / F.col("_total")).alias("share"),
     )
 
 
