@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..operators.constraints import split_valid_results
+from ..operators.constraints import result_rule_violations
 from ..operators.serial import next_id, with_serial_id
 from ..schemas import RESULTS_DDL
 
@@ -54,9 +54,13 @@ class AppendOnlyResults:
         refused)``: written rows with their new ``id``, and refused rows
         with their ``violations``.
         """
-        ok, refused = split_valid_results(rows)
+        # Validate once and pin the result, so the written and the refused
+        # rows come from one computation and ids see fixed partitions.
+        checked = rows.withColumn("violations", result_rule_violations()).checkpoint(eager=True)
+        ok = checked.where(F.size("violations") == 0).drop("violations")
+        refused = checked.where(F.size("violations") > 0)
         start = next_id(self.read(excluding=tag))
-        with_ids = with_serial_id(ok, start)
+        with_ids = with_serial_id(ok, start, stable=True)
         with_ids.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(
             f"{self.append_dir}/append={tag}"
         )

@@ -60,13 +60,13 @@ def weather_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted readings landed by the weather job, partitioned by day, one row per message."""
-    job = _weather_run(spark, data_dir, "readings_to_table", console_rows=0)
+    job = _weather_run(spark, data_dir, "readings_to_table", console_rows=0, keep_readings=True)
     return job.readings().select(*POSITION, "timestamp", "day", "city", "temperature")
 
 
 def console_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch window means, printed and stored from one computation of each batch."""
-    job = _weather_run(spark, data_dir, "console_fanout", console_rows=20, keep_readings=False)
+    job = _weather_run(spark, data_dir, "console_fanout", console_rows=20)
     states = job.partial_states()
     return states.select(
         "batch_id",

@@ -1,10 +1,10 @@
 """The weather job: readings topic to per-minute mean temperature per city.
 
 Each micro-batch is decoded once (strictly), deduplicated by topic
-position, and split three ways, all written idempotently under its batch
-id: rejected messages to a quarantine with their reason, accepted
-readings to a readings table partitioned by day, and one partial state
-``(count, sum)`` per window and city. The batch's partial means are also
+position, and split, all written idempotently under its batch id:
+rejected messages to a quarantine with their reason, one partial state
+``(count, sum)`` per window and city, and, with ``keep_readings``, the
+accepted readings to a readings table partitioned by day. The batch's partial means are also
 printed (the console fan-out reuses the cached batch).
 
 No reading is ever dropped for being late: a late reading simply adds
@@ -73,7 +73,7 @@ class WeatherWindowJob:
         work_dir: str,
         window_seconds: int = 60,
         console_rows: int = 20,
-        keep_readings: bool = True,
+        keep_readings: bool = False,
         dedupe_across_batches: bool = True,
     ):
         self.spark = spark

@@ -49,7 +49,7 @@ def _expected(rows):
 
 def test_weather_job_batches_restart_and_finalize(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
-    job = WeatherWindowJob(spark, os.path.join(scratch_dir, "job"), console_rows=0)
+    job = WeatherWindowJob(spark, os.path.join(scratch_dir, "job"), console_rows=0, keep_readings=True)
     land(spark, BATCH_1, f"{landing}/b1")
     assert job.run(stream_topic(spark, landing)) == [0]
     land(spark, BATCH_2, f"{landing}/b2")
@@ -65,6 +65,7 @@ def test_weather_job_batches_restart_and_finalize(spark, scratch_dir):
     batches = {(r.window_start.strftime("%H:%M"), r.city): r.batches for r in merged.collect()}
     assert batches[("00:00", "A")] == 2
     assert [r.reason for r in job.quarantine().collect()] == ["not_json"]
+    assert job.readings().count() == 7
 
     # Replaying a batch (same id, same input) rewrites rather than adds.
     batch = spark.createDataFrame(
