@@ -71,7 +71,7 @@ def is_null_literal(value: Column) -> Column:
 
 
 def _variant_fields(text: Column, names: list[str], options: dict) -> Column:
-    schema = ", ".join(f"`{n}` VARIANT" for n in names) + f", `{_MALFORMED}` STRING"
+    schema = ", ".join([*(f"`{n}` VARIANT" for n in names), f"`{_MALFORMED}` STRING"])
     return F.from_json(text, schema, options)
 
 

@@ -131,3 +131,14 @@ def test_user_reasons(spark, payload, reason):
     df = spark.createDataFrame([(None if payload is None else bytearray(payload),)], "value binary")
     got = P.with_user_record(df, out="u").select("u.reason").first()[0]
     assert got == reason
+
+
+def test_reading_names_lists_unknown_fields(spark):
+    # Made-up payloads: one drifted producer field, one single-quoted, one invalid.
+    rows = [(bytearray(b'{"city": "A", "temperature": 1, "station": "s1"}'),),
+            (bytearray(b"{'city': 'A', 'x': 1}"),),
+            (bytearray(b'{"city": "A", "temperature": NaN, "x": 1}'),),
+            (bytearray(b"oops"),)]
+    df = spark.createDataFrame(rows, "value binary")
+    got = [r.n for r in df.select(P.reading_names(F.col("value")).alias("n")).collect()]
+    assert got == [["city", "temperature", "station"], None, ["city", "temperature", "x"], None]
