@@ -156,3 +156,35 @@ def test_ingest_job_reads_only_new_responses(spark, scratch_dir):
     values = [json.loads(bytes(r.value)) for r in messages.collect()]
     assert all(list(v) == USER_FIELDS for v in values)
     assert len({r.offset for r in messages.collect()}) == 3
+
+
+def test_user_store_compaction_keeps_the_table(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    base = spark.createDataFrame([tuple(["u1"] + ["old"] * 11)], ", ".join(f"{c} string" for c in USER_FIELDS))
+    job = UserStoreJob(spark, os.path.join(scratch_dir, "job"), base=base)
+    # Made-up user messages, landed in two runs.
+    land(spark, [(user("u1", "a@x"), "users", 0, 0, ts(0, 0)), (user("u2", "b@x"), "users", 0, 1, ts(0, 1))], f"{landing}/b1")
+    job.run(stream_topic(spark, landing))
+    before = sorted(map(tuple, job.table().collect()))
+    assert job.compact() == 0
+    assert sorted(map(tuple, job.table().collect())) == before
+    land(spark, [(user("u2", "c@x", None), "users", 1, 0, ts(0, 2))], f"{landing}/b2")
+    job.run(stream_topic(spark, landing))
+    table = {r.id: r for r in job.table().collect()}
+    assert table["u2"].email == "c@x" and table["u2"].phone is None
+    assert table["u1"].email == "a@x"
+    assert job.compact() == 1
+    assert {r.id: r.email for r in job.table().collect()} == {"u1": "a@x", "u2": "c@x"}
+
+
+def test_compaction_keeps_write_order(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    base = spark.createDataFrame([], ", ".join(f"{c} string" for c in USER_FIELDS))
+    job = UserStoreJob(spark, os.path.join(scratch_dir, "job"), base=base)
+    # Made-up messages: the newer write lands first, an older one lands later.
+    land(spark, [(user("u1", "new@x"), "users", 0, 5, ts(0, 9))], f"{landing}/b1")
+    job.run(stream_topic(spark, landing))
+    job.compact()
+    land(spark, [(user("u1", "old@x"), "users", 0, 1, ts(0, 1))], f"{landing}/b2")
+    job.run(stream_topic(spark, landing))
+    assert job.table().first().email == "new@x"
