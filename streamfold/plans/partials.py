@@ -98,7 +98,7 @@ def replayed_partial_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of the partial-state queries, over tables registered under
+# The same queries in SQL: the partial-state queries, over tables registered under
 # their own names; timestamps are bucketed from epoch seconds, so the
 # answer does not depend on the engine's time zone.
 MERGE_WINDOW_PARTIALS_SQL = """

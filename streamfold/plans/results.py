@@ -29,7 +29,7 @@ def results_table_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of the results-table queries.
+# The same queries in SQL: the results-table queries.
 RESULTS_TABLE_DUPLICATES_SQL = """
 SELECT city, average_temperature, count(*) AS rows, min(id) AS min_id, max(id) AS max_id
 FROM weather_averages GROUP BY city, average_temperature HAVING count(*) > 1

@@ -249,7 +249,7 @@ def user_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.where(F.col("ids") > 1)
 
 
-# Reference SQL of the users-table queries.
+# The same queries in SQL: the users-table queries.
 USERS_BY_COUNTRY_SQL = """
 SELECT CASE WHEN address IS NULL THEN NULL
             WHEN position(', ' IN address) = 0 THEN address

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with reference results."""
+"""Order-insensitive comparison of Spark results with results of the same query in SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Plain-Python models of the decoders, used as brute-force references.
+"""Plain-Python models of the decoders, used as brute-force checks.
 
 They follow the documented rules directly, one payload at a time, with
 the standard library's JSON parser, and share no code with the library.

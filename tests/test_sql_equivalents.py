@@ -24,5 +24,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, query, sql):
+def test_query_matches_its_sql(spark, query, sql):
     assert_same_rows(query(spark, sf_dir("sf0.01")), sql)
