@@ -142,3 +142,16 @@ def test_reading_names_lists_unknown_fields(spark):
     df = spark.createDataFrame(rows, "value binary")
     got = [r.n for r in df.select(P.reading_names(F.col("value")).alias("n")).collect()]
     assert got == [["city", "temperature", "station"], None, ["city", "temperature", "x"], None]
+
+
+def test_quarantine_reasons_agree_with_decoders(spark):
+    from streamfold.plans import topics, users
+
+    data = sf_dir("sf0.01")
+    out = topics.quarantine_reasons_by_partition(spark, data)
+    by_topic = {r["topic"]: r["n"] for r in out.groupBy("topic").agg(F.sum("messages").alias("n")).collect()}
+    weather_rejected = readings.decode_strict(tables.read_table(spark, data, tables.WEATHER_TOPIC)).where(
+        "reason is not null"
+    ).count()
+    user_rejected = users.user_key_violations(spark, data).count()
+    assert by_topic == {"weather": weather_rejected, "users_created": user_rejected}
