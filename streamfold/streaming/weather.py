@@ -38,16 +38,29 @@ QUARANTINE_DDL = (
 )
 
 
-def decode_batch(batch: DataFrame) -> DataFrame:
-    """Strict decode of a micro-batch of envelope rows, one row per position.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Strict decode of envelope rows (batch or stream), narrowed for the job.
 
-    A payload that is the JSON literal ``null`` is no message and gives no row.
+    Keeps the position, time, city, temperature and reason, and the raw
+    value only for rejected messages (for the quarantine), so whatever
+    shuffles next moves a few columns rather than every payload. A payload
+    that is the JSON literal ``null`` is no message and gives no row.
     """
-    real = batch.where(~F.coalesce(is_null_literal(F.col("value")), F.lit(False)))
+    real = messages.where(~F.coalesce(is_null_literal(F.col("value")), F.lit(False)))
     decoded = with_strict_reading(real.select(*POSITION, "timestamp", "value"), out="r")
     return decoded.select(
-        *POSITION, "timestamp", "value", "r.city", "r.temperature", "r.reason"
-    ).distinct()
+        *POSITION,
+        "timestamp",
+        F.when(F.col("r.reason").isNotNull(), F.col("value")).alias("value"),
+        "r.city",
+        "r.temperature",
+        "r.reason",
+    )
+
+
+def decode_batch(batch: DataFrame) -> DataFrame:
+    """Strict decode of a micro-batch of envelope rows, one row per position."""
+    return decode_messages(batch).distinct()
 
 
 def batch_states(accepted: DataFrame, window_seconds: int) -> DataFrame:
@@ -88,7 +101,8 @@ class WeatherWindowJob:
 
     # -- per micro-batch -------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_batch(batch).persist()
+        """Write one micro-batch of decoded rows (see :meth:`prepare`)."""
+        decoded = batch.distinct().persist()
         try:
             rejected = decoded.where(F.col("reason").isNotNull()).select(
                 *POSITION, "timestamp", "value", "reason"
@@ -121,15 +135,17 @@ class WeatherWindowJob:
 
     # -- runs ------------------------------------------------------------
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream as the job consumes it.
-
-        A landing folder may hold a message twice (a file landed again), and
-        the copies can fall into different micro-batches; a stateful
-        ``dropDuplicates`` on the topic position keeps the first. A broker
-        source never repeats a position, and there the state can be saved
-        with ``dedupe_across_batches=False``.
+        """The stream as the job consumes it: decoded, then one row per position.
+
+        Decoding is a narrow step before any shuffle. A landing folder may
+        hold a message twice (a file landed again), and the copies can fall
+        into different micro-batches; a stateful ``dropDuplicates`` on the
+        topic position keeps the first. A broker source never repeats a
+        position, and there the state can be saved with
+        ``dedupe_across_batches=False``.
         """
-        return stream.dropDuplicates(POSITION) if self.dedupe_across_batches else stream
+        decoded = decode_messages(stream)
+        return decoded.dropDuplicates(POSITION) if self.dedupe_across_batches else decoded
 
     def run(self, stream: DataFrame) -> list[int]:
         """Drain the stream's available input; returns the batch ids processed."""

@@ -9,7 +9,7 @@ from streamfold.sources.results_table import AppendOnlyResults
 from streamfold.sources.topics import stream_topic
 from streamfold.streaming.ingest import UserIngestJob, stream_responses
 from streamfold.streaming.users import UserStoreJob
-from streamfold.streaming.weather import WeatherWindowJob
+from streamfold.streaming.weather import WeatherWindowJob, decode_messages
 
 UTC = dt.timezone.utc
 
@@ -71,7 +71,7 @@ def test_weather_job_batches_restart_and_finalize(spark, scratch_dir):
     batch = spark.createDataFrame(
         [(None, bytearray(v), t, p, o, w) for v, t, p, o, w in BATCH_2], ENVELOPE
     )
-    job.process_batch(batch, 1)
+    job.process_batch(decode_messages(batch), 1)
     assert _expected(job.merged().collect()) == _expected(merged.collect())
 
     stored = spark.createDataFrame([(7, "Old", 1.5)], "id bigint, city string, average_temperature double")
