@@ -155,3 +155,34 @@ def test_quarantine_reasons_agree_with_decoders(spark):
     ).count()
     user_rejected = users.user_key_violations(spark, data).count()
     assert by_topic == {"weather": weather_rejected, "users_created": user_rejected}
+
+
+def test_minute_means_match_model_on_topic(spark):
+    from collections import defaultdict
+
+    from streamfold.plans import weather
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.WEATHER_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    seen = {}
+    for r in rows.collect():
+        seen[(r["topic"], r["partition"], r["offset"])] = r
+    sums = defaultdict(lambda: [0, 0.0])
+    for r in seen.values():
+        out = models.strict_reading(None if r["value"] is None else bytes(r["value"]))
+        if out is None or out[2] is not None:
+            continue
+        minute = r["timestamp"].replace(second=0, microsecond=0)
+        state = sums[(minute, out[0])]
+        state[0] += 1
+        state[1] += out[1]
+    got = {
+        (r["window_start"], r["city"]): (r["reading_count"], r["temperature_sum"])
+        for r in weather.tumbling_average_minute(spark, data).collect()
+    }
+    assert set(got) == set(sums)
+    for key, (n, total) in sums.items():
+        assert got[key][0] == n
+        assert abs(got[key][1] - total) <= 1e-9 * max(1.0, abs(total))
