@@ -28,3 +28,33 @@ def apply_upserts(
     )
     write_rows = writes.select(key, *values, F.lit(1).alias("_source"), *order)
     return latest_by_key(base_rows.unionByName(write_rows), [key], ["_source", *order], values)
+
+
+def conform(rows: DataFrame, columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
+    """``rows`` with exactly ``columns``: missing ones become NULL, extra ones are dropped.
+
+    This is the shape of a full-row write: a field the writer did not send
+    overwrites the stored value with NULL.
+    """
+    types = types or {}
+    present = set(rows.columns)
+    return rows.select(
+        *[
+            F.col(c) if c in present else F.lit(None).cast(types.get(c, "string")).alias(c)
+            for c in columns
+        ]
+    )
+
+
+def upsert_rows(
+    table: DataFrame, rows: DataFrame, key: str, order: list[str], values: list[str]
+) -> DataFrame:
+    """Bulk full-row upsert of ``rows`` (any columns) into ``table`` by ``key``.
+
+    Columns of the table missing from ``rows`` are written as NULL; columns
+    the table lacks are ignored; the greatest ``order`` wins among rows of
+    one key.
+    """
+    order_types = {f.name: f.dataType.simpleString() for f in rows.schema.fields if f.name in order}
+    writes = conform(rows, [key, *values, *order], order_types)
+    return apply_upserts(table, writes, key, order, values)

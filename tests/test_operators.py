@@ -250,3 +250,14 @@ def test_profile_skip_rules(spark):
     assert got[6].reason == "not_json"
     assert got[7].reason is None and got[7].multi_profile is True
     assert got[8].reason == "no_results"
+
+
+def test_bulk_upsert_fills_missing_and_ignores_extra(spark):
+    table = spark.createDataFrame([("u1", "a@x", "555")], "id string, email string, phone string")
+    # Made-up write without a phone and with a field the table lacks.
+    rows = spark.createDataFrame(
+        [("u1", "b@x", "extra", t(1, 0, 0), 0, 1)],
+        "id string, email string, nat string, timestamp timestamp, partition int, offset bigint",
+    )
+    out = upsert.upsert_rows(table, rows, "id", ["timestamp", "partition", "offset"], ["email", "phone"])
+    assert [tuple(r) for r in out.collect()] == [("u1", "b@x", None)]
