@@ -8,14 +8,11 @@ table with a ``batch_id`` column.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-log = logging.getLogger(__name__)
-
 Sink = Callable[[DataFrame, int], None]
 
 
