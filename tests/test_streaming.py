@@ -188,3 +188,35 @@ def test_compaction_keeps_write_order(spark, scratch_dir):
     land(spark, [(user("u1", "old@x"), "users", 0, 1, ts(0, 1))], f"{landing}/b2")
     job.run(stream_topic(spark, landing))
     assert job.table().first().email == "new@x"
+
+
+def test_wall_clock_windows_flush_after_input_stops(spark, scratch_dir):
+    from streamfold.streaming.live import drain_then_flush, processing_time_means
+    from streamfold.streaming.runner import start_continuous
+    from streamfold.streaming.sinks import read_batches, write_batch
+
+    landing = os.path.join(scratch_dir, "landing")
+    # Made-up readings; one is landed twice and one is not JSON.
+    land(
+        spark,
+        [
+            (reading("A", 10.0), "weather", 0, 0, ts(0, 0)),
+            (reading("A", 20.0), "weather", 0, 1, ts(0, 1)),
+            (reading("A", 20.0), "weather", 0, 1, ts(0, 1)),
+            (reading("B", 5.0), "weather", 1, 0, ts(0, 2)),
+            (b"oops", "weather", 1, 1, ts(0, 3)),
+        ],
+        f"{landing}/b1",
+    )
+    means = processing_time_means(spark, stream_topic(spark, landing), window="2 seconds")
+    out = os.path.join(scratch_dir, "means")
+    query = start_continuous(
+        means, lambda df, batch_id: write_batch(df, out, batch_id), os.path.join(scratch_dir, "ck"), "500 milliseconds"
+    )
+    drain_then_flush(query, flush_seconds=6)
+    rows = read_batches(spark, out).collect()
+    totals = {}
+    for r in rows:
+        n, s = totals.get(r.city, (0, 0.0))
+        totals[r.city] = (n + r.reading_count, s + r.average_temperature * r.reading_count)
+    assert totals == {"A": (2, 30.0), "B": (1, 5.0)}
