@@ -266,3 +266,19 @@ FROM user_profiles"""
     for c in USER_FIELDS
 )
 
+REGISTRATION_COHORTS_SQL = r"""
+SELECT CASE WHEN regexp_full_match(registered_date,
+                 '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)')
+            THEN CAST(date_trunc('month', CAST(registered_date AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS DATE)
+       END AS cohort,
+       count(*) AS users
+FROM user_profiles GROUP BY 1
+"""
+
+USER_DUPLICATE_IDENTITIES_SQL = r"""
+WITH keyed AS (
+  SELECT id, lower(nfc_normalize(trim(email))) AS email_key FROM user_profiles)
+SELECT email_key, count(DISTINCT id) AS ids, list_sort(list(DISTINCT id)) AS id_list
+FROM keyed WHERE email_key IS NOT NULL AND email_key <> ''
+GROUP BY email_key HAVING count(DISTINCT id) > 1
+"""
