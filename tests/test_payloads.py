@@ -186,3 +186,44 @@ def test_minute_means_match_model_on_topic(spark):
     for key, (n, total) in sums.items():
         assert got[key][0] == n
         assert abs(got[key][1] - total) <= 1e-9 * max(1.0, abs(total))
+
+
+def test_late_reading_windows_match_model_on_topic(spark):
+    from collections import defaultdict
+
+    from streamfold.plans import weather
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.WEATHER_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    messages = {}
+    for r in rows.collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    by_partition = defaultdict(list)
+    for (topic, part, offset), r in messages.items():
+        by_partition[(topic, part)].append((offset, r))
+    groups = defaultdict(lambda: [0, 0, None])
+    for items in by_partition.values():
+        items.sort(key=lambda x: x[0])
+        earlier = None
+        for _, r in items:
+            out = models.strict_reading(None if r["value"] is None else bytes(r["value"]))
+            if out is not None and out[2] is None:
+                start = r["timestamp"].replace(second=0, microsecond=0)
+                g = groups[(start, out[0])]
+                g[0] += 1
+                if earlier is not None and (earlier - start).total_seconds() >= 60:
+                    g[1] += 1
+                    lag = (earlier - r["timestamp"]).total_seconds()
+                    g[2] = lag if g[2] is None else max(g[2], lag)
+            earlier = r["timestamp"] if earlier is None else max(earlier, r["timestamp"])
+    got = {
+        (r["window_start"], r["city"]): (r["reading_count"], r["late_count"], r["max_lateness_seconds"])
+        for r in weather.late_reading_windows(spark, data).collect()
+    }
+    assert set(got) == set(groups)
+    for key, (n, late, lag) in groups.items():
+        g = got[key]
+        assert (g[0], g[1]) == (n, late), key
+        assert (g[2] is None) == (lag is None) and (lag is None or abs(g[2] - lag) < 1e-6), key
