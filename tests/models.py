@@ -112,3 +112,59 @@ def user_record(value: bytes | None):
 
 def _reject_constant(name):
     raise ValueError(name)
+
+
+PROFILE_PATHS = [
+    "name.first", "name.last", "gender", "location.street.number", "location.street.name",
+    "location.city", "location.state", "location.country", "location.postcode", "email",
+    "login.username", "dob.date", "registered.date", "phone", "picture.medium",
+]
+ADDRESS_PATHS = PROFILE_PATHS[3:8]
+FIELD_PATHS = {
+    "first_name": "name.first", "last_name": "name.last", "gender": "gender",
+    "postcode": "location.postcode", "email": "email", "username": "login.username",
+    "dob": "dob.date", "registered_date": "registered.date", "phone": "phone",
+    "picture": "picture.medium",
+}
+
+_MISSING = object()
+
+
+def _get(obj, path):
+    for part in path.split("."):
+        if not isinstance(obj, dict) or part not in obj:
+            return _MISSING
+        obj = obj[part]
+    return obj
+
+
+def _as_text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return _number_text(v)
+    return v
+
+
+def first_profile(body: str):
+    """(reason, path, record) for a response body, following the ingest skip rule."""
+    decoder = json.JSONDecoder()
+    try:
+        parsed, _ = decoder.raw_decode(body.lstrip(" \t\r\n"))
+    except (ValueError, RecursionError):
+        return "not_json", None, None
+    if not isinstance(parsed, dict):
+        return "not_json", None, None
+    results = parsed.get("results")
+    if not isinstance(results, list) or not results:
+        return "no_results", None, None
+    profile = results[0]
+    for path in PROFILE_PATHS:
+        if _get(profile, path) is _MISSING:
+            return "missing_field", path, None
+    record = {name: _as_text(_get(profile, path)) for name, path in FIELD_PATHS.items()}
+    parts = [_get(profile, p) for p in ADDRESS_PATHS]
+    record["address"] = ", ".join("None" if v is None else _as_text(v) for v in parts)
+    return None, None, record

@@ -261,3 +261,22 @@ def test_bulk_upsert_fills_missing_and_ignores_extra(spark):
     )
     out = upsert.upsert_rows(table, rows, "id", ["timestamp", "partition", "offset"], ["email", "phone"])
     assert [tuple(r) for r in out.collect()] == [("u1", "b@x", None)]
+
+
+def test_profile_reader_matches_model_on_responses(spark):
+    from streamfold.plans import profiles, tables
+
+    from . import models
+    from .conftest import sf_dir
+
+    data = sf_dir("sf0.01")
+    responses = tables.read_table(spark, data, tables.RESPONSES)
+    got = {r["response_id"]: r for r in profiles.read_responses(responses).collect()}
+    bodies = {r["response_id"]: r["body"] for r in responses.collect()}
+    assert set(got) == set(bodies)
+    for rid, body in bodies.items():
+        reason, path, record = models.first_profile(body)
+        row = got[rid]
+        assert (row["reason"], row["path"]) == (reason, path), (rid, body[:80])
+        if record is not None:
+            assert {k: row[k] for k in record} == record, rid
