@@ -227,3 +227,54 @@ def test_late_reading_windows_match_model_on_topic(spark):
         g = got[key]
         assert (g[0], g[1]) == (n, late), key
         assert (g[2] is None) == (lag is None) and (lag is None or abs(g[2] - lag) < 1e-6), key
+
+
+def test_user_write_queries_match_model_on_topic(spark):
+    from collections import defaultdict
+
+    from streamfold.plans import users
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.USERS_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    messages = {}
+    for r in rows.collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    accepted = []
+    for (topic, part, offset), r in messages.items():
+        record, reason = models.user_record(None if r["value"] is None else bytes(r["value"]))
+        if reason is None:
+            accepted.append((r["timestamp"], part, offset, record["id"]))
+    accepted.sort()
+    stored = {r["id"] for r in tables.read_table(spark, data, tables.USERS_TABLE).select("id").collect()}
+
+    seen = set(stored)
+    daily = defaultdict(lambda: [0, 0, set()])
+    for ts, part, offset, uid in accepted:
+        d = daily[ts.date()]
+        if uid in seen:
+            d[1] += 1
+        else:
+            d[0] += 1
+            seen.add(uid)
+        d[2].add(uid)
+    got = {r["day"]: (r["creates"], r["rewrites"], r["ids"]) for r in users.user_writes_daily(spark, data).collect()}
+    assert got == {day: (c, w, len(ids)) for day, (c, w, ids) in daily.items()}
+
+    per_id = defaultdict(list)
+    for ts, part, offset, uid in accepted:
+        per_id[uid].append((ts, part, offset))
+    expected = {}
+    for uid, writes in per_id.items():
+        parts = {p for _, p, _ in writes}
+        if len(parts) < 2:
+            continue
+        ties = sum(1 for ts, p, _ in writes if any(ts2 == ts and p2 != p for ts2, p2, _ in writes))
+        win = max(writes)
+        expected[uid] = (len(parts), len(writes), ties, win[1], win[2])
+    spread = {
+        r["id"]: (r["partitions"], r["versions"], r["timestamp_ties"], r["winner_partition"], r["winner_offset"])
+        for r in users.user_id_partition_spread(spark, data).collect()
+    }
+    assert spread == expected
