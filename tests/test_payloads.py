@@ -278,3 +278,41 @@ def test_user_write_queries_match_model_on_topic(spark):
         for r in users.user_id_partition_spread(spark, data).collect()
     }
     assert spread == expected
+
+
+def test_users_table_and_audit_match_model_on_topic(spark):
+    from streamfold.plans import users
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.USERS_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    messages = {}
+    for r in rows.collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    winners = {}
+    for (topic, part, offset), r in messages.items():
+        record, reason = models.user_record(None if r["value"] is None else bytes(r["value"]))
+        if reason is None:
+            order = (r["timestamp"], part, offset)
+            if record["id"] not in winners or winners[record["id"]][0] < order:
+                winners[record["id"]] = (order, record)
+    stored = {r["id"]: r.asDict() for r in tables.read_table(spark, data, tables.USERS_TABLE).collect()}
+    final = dict(stored)
+    for uid, (_, record) in winners.items():
+        final[uid] = record
+    got = {r["id"]: r.asDict() for r in users.user_store_final(spark, data).collect()}
+    assert got == final
+
+    fields = models.USER_FIELDS[1:]
+    audit = {r["id"]: (r["action"], r["changed_fields"]) for r in users.user_merge_audit(spark, data).collect()}
+    assert set(audit) == set(final)
+    for uid in final:
+        if uid not in stored:
+            expected = ("inserted", None)
+        elif uid not in winners:
+            expected = ("untouched", [])
+        else:
+            changed = [f for f in fields if winners[uid][1][f] != stored[uid][f]]
+            expected = ("updated" if changed else "unchanged", changed)
+        assert audit[uid] == expected, uid
