@@ -168,3 +168,10 @@ def first_profile(body: str):
     parts = [_get(profile, p) for p in ADDRESS_PATHS]
     record["address"] = ", ".join("None" if v is None else _as_text(v) for v in parts)
     return None, None, record
+
+
+def temperature_defaulted(value: bytes) -> bool:
+    """For an accepted reading: was its temperature missing, null or an empty string?"""
+    pairs = _parse_object(value.decode("utf-8"))
+    t = dict(pairs).get("temperature")
+    return t is None or t == ""

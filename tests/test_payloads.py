@@ -316,3 +316,72 @@ def test_users_table_and_audit_match_model_on_topic(spark):
             changed = [f for f in fields if winners[uid][1][f] != stored[uid][f]]
             expected = ("updated" if changed else "unchanged", changed)
         assert audit[uid] == expected, uid
+
+
+def test_weather_profiles_match_model_on_topic(spark):
+    import math
+    from collections import defaultdict
+
+    from streamfold.plans import weather
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.WEATHER_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    messages = {}
+    for r in rows.collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    outcomes = defaultdict(int)
+    daily = defaultdict(list)
+    bins = defaultdict(int)
+    defaulted = defaultdict(lambda: [0, 0, 0.0, 0.0])
+    for r in messages.values():
+        value = None if r["value"] is None else bytes(r["value"])
+        out = models.strict_reading(value)
+        if out is None:
+            continue
+        city, temp, reason = out
+        outcomes[(r["timestamp"].date(), reason or "accepted")] += 1
+        if reason is not None:
+            continue
+        daily[(r["timestamp"].date(), city)].append((temp, r["timestamp"].replace(second=0, microsecond=0)))
+        bins[(city, 10.0 * math.floor(temp / 10.0))] += 1
+        d = defaulted[city]
+        d[0] += 1
+        d[2] += temp
+        if models.temperature_defaulted(value):
+            d[1] += 1
+        else:
+            d[3] += temp
+
+    per_day = defaultdict(int)
+    for (day, _), n in outcomes.items():
+        per_day[day] += n
+    got = {(r["day"], r["outcome"]): (r["messages"], r["share"]) for r in weather.decode_error_rates_daily(spark, data).collect()}
+    assert set(got) == set(outcomes)
+    for key, n in outcomes.items():
+        assert got[key][0] == n and abs(got[key][1] - n / per_day[key[0]]) < 1e-12
+
+    stats = {(r["day"], r["city"]): r for r in weather.city_daily_stats(spark, data).collect()}
+    assert set(stats) == set(daily)
+    for key, readings in daily.items():
+        temps = [t for t, _ in readings]
+        row = stats[key]
+        assert row["readings"] == len(temps)
+        assert row["min_temperature"] == min(temps) and row["max_temperature"] == max(temps)
+        assert abs(row["average_temperature"] - sum(temps) / len(temps)) < 1e-9
+        assert row["active_minutes"] == len({m for _, m in readings})
+
+    hist = {(r["city"], r["bin_start"]): r["readings"] for r in weather.temperature_histogram(spark, data).collect()}
+    assert hist == dict(bins)
+
+    counts = {r["city"]: r for r in weather.defaulted_temperature_counts(spark, data).collect()}
+    assert set(counts) == set(defaulted)
+    for city, (n, nd, total, kept_total) in defaulted.items():
+        row = counts[city]
+        assert (row["readings"], row["defaulted"]) == (n, nd)
+        assert abs(row["mean_with_defaults"] - total / n) < 1e-9
+        if n == nd:
+            assert row["mean_without_defaults"] is None
+        else:
+            assert abs(row["mean_without_defaults"] - kept_total / (n - nd)) < 1e-9
