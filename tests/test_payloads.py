@@ -385,3 +385,70 @@ def test_weather_profiles_match_model_on_topic(spark):
             assert row["mean_without_defaults"] is None
         else:
             assert abs(row["mean_without_defaults"] - kept_total / (n - nd)) < 1e-9
+
+
+def test_sketches_names_and_variants_match_model_on_topic(spark):
+    import unicodedata
+    from collections import defaultdict
+
+    from streamfold.plans import topics, weather
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.WEATHER_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    messages = {}
+    for r in rows.collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    hourly = defaultdict(list)
+    daily = defaultdict(list)
+    per_city = defaultdict(int)
+    for r in messages.values():
+        out = models.strict_reading(None if r["value"] is None else bytes(r["value"]))
+        if out is None or out[2] is not None:
+            continue
+        hourly[r["timestamp"].replace(minute=0, second=0, microsecond=0)].append(out[0])
+        daily[(r["timestamp"].date(), out[0])].append(out[1])
+        per_city[out[0]] += 1
+
+    approx = {r["hour"]: (r["approx_cities"], r["readings"]) for r in weather.approx_distinct_cities_hourly(spark, data).collect()}
+    assert set(approx) == set(hourly)
+    within = sum(1 for h, cities in hourly.items() if abs(approx[h][0] - len(set(cities))) <= 0.05 * len(set(cities)))
+    assert within >= 0.95 * len(hourly)
+    assert all(approx[h][1] == len(c) for h, c in hourly.items())
+
+    for r in weather.approx_temperature_quantiles_daily(spark, data).collect():
+        temps = sorted(daily[(r["day"], r["city"])])
+        n = len(temps)
+        assert r["readings"] == n
+        for q, value in ((0.5, r["p50"]), (0.9, r["p90"])):
+            exact_rank = next(i for i in range(1, n + 1) if i >= q * n)
+            ranks = [i + 1 for i, t in enumerate(temps) if t == value]
+            slack = max(1, int(0.01 * n))
+            assert any(abs(k - exact_rank) <= slack for k in ranks)
+
+    def fold(city):
+        return unicodedata.normalize("NFC", city.strip()).casefold()
+
+    groups = defaultdict(set)
+    for city in per_city:
+        groups[fold(city)].add(city)
+    expected = {(fold(c), c, per_city[c]) for cities in groups.values() if len(cities) > 1 for c in cities}
+    got = {(r["folded"], r["city"], r["readings"]) for r in weather.city_name_variants(spark, data).collect()}
+    assert got == expected
+
+    found = defaultdict(int)
+    for r in messages.values():
+        if r["value"] is None:
+            continue
+        try:
+            text = bytes(r["value"]).decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        pairs = models._parse_object(text)
+        if pairs is None:
+            continue
+        for name in {n for n, _ in pairs} - models.READING_NAMES:
+            found[name] += 1
+    names = {r["field"]: r["messages"] for r in topics.unknown_payload_fields(spark, data).where("topic = 'weather'").collect()}
+    assert names == dict(found)
