@@ -175,3 +175,29 @@ def temperature_defaulted(value: bytes) -> bool:
     pairs = _parse_object(value.decode("utf-8"))
     t = dict(pairs).get("temperature")
     return t is None or t == ""
+
+
+def lenient_reading(value: bytes | None):
+    """(city, temperature) under schema-on-read rules; (None, None) when unreadable."""
+    if value is None:
+        return None, None
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return None, None
+    pairs = _parse_object(text)
+    if pairs is None and "'" in text:
+        pairs = _parse_object(text.replace("'", '"'))
+    if pairs is None:
+        return None, None
+    fields = dict(pairs)
+    city = fields.get("city")
+    if isinstance(city, bool) or city is None or isinstance(city, list):
+        city = None
+    elif isinstance(city, (int, float)):
+        city = _number_text(city)
+    elif isinstance(city, _Obj):
+        city = json.dumps(dict(city), separators=(",", ":"))
+    t = fields.get("temperature")
+    temperature = float(t) if isinstance(t, (int, float)) and not isinstance(t, bool) else None
+    return city, temperature

@@ -452,3 +452,13 @@ def test_sketches_names_and_variants_match_model_on_topic(spark):
             found[name] += 1
     names = {r["field"]: r["messages"] for r in topics.unknown_payload_fields(spark, data).where("topic = 'weather'").collect()}
     assert names == dict(found)
+
+
+def test_lenient_decode_matches_model_on_topic(spark):
+    data = sf_dir("sf0.01")
+    messages = tables.read_table(spark, data, tables.WEATHER_TOPIC)
+    got = {(r["partition"], r["offset"]): (r["city"], r["temperature"]) for r in readings.decode_lenient(messages).collect()}
+    for r in messages.select("partition", "offset", "value").collect():
+        want = models.lenient_reading(None if r["value"] is None else bytes(r["value"]))
+        have = got[(r["partition"], r["offset"])]
+        assert have[0] == want[0] and _same(have[1], want[1]), (bytes(r["value"] or b"")[:80], have, want)
