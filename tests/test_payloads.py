@@ -462,3 +462,60 @@ def test_lenient_decode_matches_model_on_topic(spark):
         want = models.lenient_reading(None if r["value"] is None else bytes(r["value"]))
         have = got[(r["partition"], r["offset"])]
         assert have[0] == want[0] and _same(have[1], want[1]), (bytes(r["value"] or b"")[:80], have, want)
+
+
+def test_city_rollups_match_model_on_topic(spark):
+    from collections import defaultdict
+
+    from streamfold.plans import weather
+
+    data = sf_dir("sf0.01")
+    rows = tables.read_table(spark, data, tables.WEATHER_TOPIC).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    messages = {}
+    for r in rows.collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    minute_cities = defaultdict(lambda: defaultdict(int))
+    spans = {}
+    months = defaultdict(lambda: [0, 0.0])
+    for r in messages.values():
+        out = models.strict_reading(None if r["value"] is None else bytes(r["value"]))
+        if out is None or out[2] is not None:
+            continue
+        city, temp, ts = out[0], out[1], r["timestamp"]
+        minute = ts.replace(second=0, microsecond=0)
+        minute_cities[minute][city] += 1
+        lo, hi, mins, n = spans.get(city, (ts, ts, set(), 0))
+        mins.add(minute)
+        spans[city] = (min(lo, ts), max(hi, ts), mins, n + 1)
+        m = months[(ts.date().replace(day=1), city)]
+        m[0] += 1
+        m[1] += temp
+    for s in tables.read_table(spark, data, tables.PARTIALS).distinct().collect():
+        m = months[(s["window_start"].date().replace(day=1), s["city"])]
+        m[0] += s["count"]
+        m[1] += s["sum"]
+
+    active = {r["window_start"]: (r["cities"], r["readings"]) for r in weather.active_cities_per_minute(spark, data).collect()}
+    assert active == {m: (len(c), sum(c.values())) for m, c in minute_cities.items()}
+
+    span = {r["city"]: (r["first_seen"], r["last_seen"], r["active_minutes"], r["readings"]) for r in weather.city_activity_span(spark, data).collect()}
+    assert span == {c: (lo, hi, len(mins), n) for c, (lo, hi, mins, n) in spans.items()}
+
+    totals = defaultdict(int)
+    for c in minute_cities.values():
+        for city, n in c.items():
+            totals[city] += n
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    top = [(r["rank"], r["city"], r["readings"]) for r in weather.top_cities_by_readings(spark, data).orderBy("rank").collect()]
+    assert top == [(i + 1, c, n) for i, (c, n) in enumerate(ranked)]
+
+    monthly = {(r["month"], r["city"]): (r["reading_count"], r["temperature_sum"]) for r in weather.monthly_city_mean_from_states(spark, data).collect()}
+    assert set(monthly) == set(months)
+    for key, (n, s) in months.items():
+        assert monthly[key][0] == n and abs(monthly[key][1] - s) <= 1e-9 * max(1.0, abs(s))
+
+    long_cities = {(m, c) for m, cs in minute_cities.items() for c in cs if len(c) > 255}
+    refused = {(r["window_start"], r["city"]) for r in weather.result_constraint_violations(spark, data).collect()}
+    assert refused == long_cities
