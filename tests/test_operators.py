@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import random
 import uuid
 
@@ -280,3 +281,75 @@ def test_profile_reader_matches_model_on_responses(spark):
         assert (row["reason"], row["path"]) == (reason, path), (rid, body[:80])
         if record is not None:
             assert {k: row[k] for k in record} == record, rid
+
+
+def test_profile_and_user_histories_match_model(spark):
+    import datetime as dt2
+    from collections import defaultdict
+
+    from streamfold.plans import profiles, tables, users
+
+    from . import models
+    from .conftest import sf_dir
+
+    data = sf_dir("sf0.01")
+    responses = {r["response_id"]: r for r in tables.read_table(spark, data, tables.RESPONSES).collect()}
+    outcomes = defaultdict(lambda: [0, 0])
+    kept = set()
+    for rid, r in responses.items():
+        reason, _, _ = models.first_profile(r["body"])
+        try:
+            parsed = json.loads(r["body"])
+        except ValueError:
+            parsed = None
+        multi = isinstance(parsed, dict) and isinstance(parsed.get("results"), list) and len(parsed["results"]) > 1
+        o = outcomes[(r["fetched_at"].date(), reason or "kept")]
+        o[0] += 1
+        o[1] += int(multi)
+        if reason is None:
+            kept.add(rid)
+    got = {(r["day"], r["outcome"]): [r["responses"], r["multi_profile"]] for r in profiles.ingest_outcomes_daily(spark, data).collect()}
+    assert got == dict(outcomes)
+    ids = {r["response_id"]: r["id"] for r in profiles.assign_profile_ids(spark, data).collect()}
+    assert ids == {rid: str(uuid.uuid3(TX.RESPONSE_ID_NAMESPACE, str(rid))) for rid in kept}
+
+    messages = {}
+    for r in tables.read_table(spark, data, tables.USERS_TOPIC).collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    history = defaultdict(lambda: [0, None, None, set(), set()])
+    days = defaultdict(lambda: [0, set()])
+    cut = dt2.datetime(2026, 3, 16)
+    snapshot = {r["id"]: r.asDict() for r in tables.read_table(spark, data, tables.USERS_TABLE).collect()}
+    winners = {}
+    for (_, part, offset), r in messages.items():
+        record, reason = models.user_record(None if r["value"] is None else bytes(r["value"]))
+        if reason is not None:
+            continue
+        ts = r["timestamp"]
+        h = history[record["id"]]
+        h[0] += 1
+        h[1] = ts if h[1] is None else min(h[1], ts)
+        h[2] = ts if h[2] is None else max(h[2], ts)
+        if record["email"] is not None:
+            h[3].add(record["email"])
+        if record["phone"] is not None:
+            h[4].add(record["phone"])
+        d = days[ts.date()]
+        d[0] += 1
+        d[1].add(record["id"])
+        if ts <= cut and (record["id"] not in winners or winners[record["id"]][0] < (ts, part, offset)):
+            winners[record["id"]] = ((ts, part, offset), record)
+    got = {
+        r["id"]: (r["versions"], r["first_timestamp"], r["last_timestamp"], r["distinct_emails"], r["distinct_phones"])
+        for r in users.user_version_history(spark, data).collect()
+    }
+    assert got == {k: (v[0], v[1], v[2], len(v[3]), len(v[4])) for k, v in history.items()}
+    approx = {r["day"]: (r["messages"], r["approx_ids"]) for r in users.approx_distinct_users_daily(spark, data).collect()}
+    assert set(approx) == set(days)
+    assert all(approx[d][0] == n for d, (n, _) in days.items())
+    close = sum(1 for d, (_, s) in days.items() if abs(approx[d][1] - len(s)) <= 0.05 * len(s))
+    assert close >= 0.95 * len(days)
+    for uid, (_, record) in winners.items():
+        snapshot[uid] = record
+    as_of = {r["id"]: r.asDict() for r in users.user_snapshot_as_of(spark, data).collect()}
+    assert as_of == snapshot
