@@ -519,3 +519,32 @@ def test_city_rollups_match_model_on_topic(spark):
     long_cities = {(m, c) for m, cs in minute_cities.items() for c in cs if len(c) > 255}
     refused = {(r["window_start"], r["city"]) for r in weather.result_constraint_violations(spark, data).collect()}
     assert refused == long_cities
+
+
+def test_latest_user_and_refusals_match_model_on_topic(spark):
+    from collections import defaultdict
+
+    from streamfold.plans import users
+
+    data = sf_dir("sf0.01")
+    messages = {}
+    for r in tables.read_table(spark, data, tables.USERS_TOPIC).collect():
+        messages[(r["topic"], r["partition"], r["offset"])] = r
+    winners, versions, refused = {}, defaultdict(int), {}
+    for key, r in messages.items():
+        record, reason = models.user_record(None if r["value"] is None else bytes(r["value"]))
+        if reason is not None:
+            refused[key] = reason
+            continue
+        order = (r["timestamp"], key[1], key[2])
+        versions[record["id"]] += 1
+        if record["id"] not in winners or winners[record["id"]][0] < order:
+            winners[record["id"]] = (order, record)
+    got = {r["id"]: r.asDict() for r in users.latest_user_by_id(spark, data).collect()}
+    assert set(got) == set(winners)
+    for uid, (order, record) in winners.items():
+        row = got[uid]
+        assert {k: row[k] for k in record} == record
+        assert (row["versions"], row["last_timestamp"]) == (versions[uid], order[0])
+    violations = {(r["topic"], r["partition"], r["offset"]): r["reason"] for r in users.user_key_violations(spark, data).collect()}
+    assert violations == refused
