@@ -31,8 +31,8 @@ SMALL = 12
 BANDS = np.unique(np.append(np.arange(1, 4), np.round(3 * 1.5 ** np.arange(1, 60)))).astype(np.int64)
 #: List entries that one task takes together, on average.
 BUCKET_ENTRIES = 100_000
-#: Texts compared with each other at once.
-BLOCK = 512
+#: Texts compared with each other at once, and the n-grams they may have in all.
+BLOCK, BLOCK_GRAMS = 2048, 2_000_000
 
 _U = np.uint64
 _P = 0x9E3779B97F4A7C15
@@ -268,10 +268,11 @@ def _compare(percent: int):
 
 
 def _family_links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all similar texts of each family (``node``, ``family``)."""
-    sizes = cut_lineage(families.groupBy("family").agg(F.count("*").alias("members")))
-    members = families.join(sizes, "family").select(F.col("node").alias("doc_id"), "family", "members")
-    total = sizes.agg(F.sum("members")).first()[0] or 0
+    """Links ``a``, ``b`` that join all similar texts of each family (``node``, ``family``, ``size``)."""
+    share = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)  # of what may be compared at once
+    sizes = cut_lineage(families.groupBy("family").agg(share.alias("share")))
+    members = families.join(sizes, "family").select(F.col("node").alias("doc_id"), "family", "share")
+    total = sizes.agg(F.sum("share")).first()[0] or 0
 
     def start():
         def apply(part):
@@ -280,27 +281,27 @@ def _family_links(docs: DataFrame, families: DataFrame, words: int, percent: int
             return {
                 "doc_id": part.column("doc_id"),
                 "family": part.column("family"),
-                "members": part.column("members"),
+                "share": part.column("share"),
                 "grams": [g.tobytes() for g in np.split(grams, ends[:-1])],
             }
 
         return apply
 
     sets = map_slices(
-        docs.join(members, "doc_id").select("doc_id", "text", "family", "members"),
+        docs.join(members, "doc_id").select("doc_id", "text", "family", "share"),
         "text",
         start,
-        "doc_id long, family long, members long, grams binary",
+        "doc_id long, family long, share double, grams binary",
     )
     # Small families share a block; a large one is cut into parts, and each two parts meet in a block.
-    parts = F.ceil(F.col("members") * 2 / BLOCK).cast("int")
+    parts = F.ceil(F.col("share") * 2).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), parts - 1),
         lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
     )
-    packs = F.pmod(F.xxhash64("family"), F.lit(total * 4 // BLOCK + 1))
-    whole = F.col("members") <= BLOCK // 2
+    packs = F.pmod(F.xxhash64("family"), F.lit(int(total * 16) + 1))
+    whole = F.col("share") <= 0.5
     key = F.when(whole, F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(pairs)
     dealt = sets.select(
         "doc_id", "grams", F.when(whole, packs).otherwise(F.col("family")).alias("group"), F.explode(key).alias("pair")
@@ -336,7 +337,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     met = components(_meetings(docs, words, percent, least, total))
     met = met.select("node", F.col("component").alias("family")).union(met.select("component", "component").distinct())
     families = cut_lineage(
-        met.join(classes, F.col("node") == F.col("one")).select(F.col("first").alias("node"), "family")
+        met.join(classes, F.col("node") == F.col("one")).select(F.col("first").alias("node"), "family", "size")
     )
     links = _family_links(docs, families, words, percent).union(by_subset)
     named = components(links).select(F.col("node").alias("first"), "component")
