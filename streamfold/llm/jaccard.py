@@ -3,9 +3,9 @@
 Texts are compared as sets of n-grams, with equal sets taken together first. Sets
 are then joined in two ways. A small set is looked up under the keys of its
 subsets that lack one n-gram: a similar smaller set equals one of them. A large
-set is cut into parts by the hash of each n-gram, one part more than the number
-of n-grams in which similar sets of its size can differ, so that they share at
-least one whole part; the inverted lists of parts say which sets do. Which sizes
+set is cut into parts by the hash of each n-gram, more parts than there are
+n-grams in which similar sets of its size can differ, so that they share at least
+one whole part; the inverted lists of parts say which sets do. Which sizes
 count as small depends on the cost of both ways in the data. Sets that meet in
 some list form a family, and within a family the exact similarity of all pairs
 is worked out from inverted lists in memory, in blocks of bounded size.
@@ -27,8 +27,10 @@ from streamfold.session import cut_lineage
 
 #: Largest sets that may be looked up by their subsets; above, more than one n-gram can differ.
 SMALL = 12
-#: Set sizes from one band to the next grow by half; similar sets are in the same band or the next.
-BANDS = np.unique(np.append(np.arange(1, 4), np.round(3 * 1.5 ** np.arange(1, 60)))).astype(np.int64)
+#: Set sizes from one band to the next grow by a quarter and more; sets of 80 percent in common are at most one band apart.
+BANDS = np.unique(np.append(np.arange(1, 6), np.ceil(5 * 1.26 ** np.arange(1, 110)))).astype(np.int64)
+#: N-grams that a part should have to be worth a list entry.
+STRONG = 4
 #: List entries that one task takes together, on average.
 BUCKET_ENTRIES = 100_000
 #: Texts compared with each other at once, and the n-grams they may have in all.
@@ -151,7 +153,7 @@ def _boundary(classes: DataFrame, percent: int) -> int:
 def _parts(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of parts for sets up to the given size, and how many n-grams similar ones can differ in."""
     differ = 2 * largest * (100 - percent) // (100 + percent)
-    return differ + differ // 16 + 3, differ
+    return differ + differ // 2 + 3, differ
 
 
 def part_keys(
@@ -160,8 +162,9 @@ def part_keys(
     """Keys of the parts of each set, and which set each belongs to; similar sets share a key at least.
 
     Of two similar sets the larger one's band decides how both are cut, so a set
-    near the end of its band is also cut as the next band needs it. Empty parts
-    have no key, unless a set has so many that all parts it shares could be empty.
+    near the end of its band is also cut as the next band needs it. Parts with few
+    n-grams say little, and have no key as long as enough others are left: similar
+    sets share more parts than either leaves out, so also one that both have sent.
     """
     keys, sets = [], []
     own = np.searchsorted(BANDS, size, side="right") - 1
@@ -172,11 +175,14 @@ def part_keys(
         mine = able[owner]
         at = first[owner[mine]] + (grams[mine] % parts[owner[mine]].astype(_U)).astype(np.int64)
         total = int(parts.sum())
-        value, filled = np.zeros(total, _U), np.bincount(at, minlength=total) > 0
+        value, held = np.zeros(total, _U), np.bincount(at, minlength=total)
         np.bitwise_xor.at(value, at, grams[mine])
         of = np.repeat(np.arange(len(size)), parts)
-        empty = np.bincount(of[~filled], minlength=len(size))
-        sent = filled | (empty >= parts - differ)[of]
+        least = np.zeros(len(size), np.int64)
+        for grams_held in range(1, STRONG + 1):
+            weaker = np.bincount(of[held < grams_held], minlength=len(size))
+            least[weaker < parts - differ] = grams_held
+        sent = held >= least[of]
         place = (np.arange(total) - first[of]).astype(_U) + band[of].astype(_U) * _U(1 << 32)
         keys.append(_mixed(value + _mixed(place))[sent])
         sets.append(of[sent])
