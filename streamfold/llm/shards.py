@@ -48,7 +48,7 @@ def propagate(links: DataFrame, capacity: list[int], rounds: int | None = None)
     """
     shards = len(capacity)
     links = cut_lineage(links)
-    for _ in range(rounds or shards + 2):
+    for turn in range(rounds or 2 * shards + 2):
         held = links.select("row", "shard").distinct().groupBy("shard").count()
         held = {r["shard"]: r["count"] for r in held.collect()}
         room = [max(0, c - held.get(s, 0)) for s, c in enumerate(capacity)]
@@ -76,7 +76,9 @@ def propagate(links: DataFrame, capacity: list[int], rounds: int | None = None)
         # What leaves a shard makes room for others, too, so groups that only trade places all move.
         left = {r["shard"]: r["count"] for r in moving.groupBy("shard").count().collect()}
         share = [min(1.0, (room[s] + left.get(s, 0)) / asked[s]) if s in asked else 1.0 for s in range(shards)]
-        together = F.when(F.col("size") > min(capacity) / 8, F.xxhash64("row")).otherwise(F.xxhash64("hub"))
+        together = F.when(F.col("size") > min(capacity) / 8, F.xxhash64(F.lit(turn), "row")).otherwise(
+            F.xxhash64(F.lit(turn), "hub")
+        )
         drawn = F.pmod(together, F.lit(1 << 20)) / float(1 << 20)
         moved = moving.where(drawn < F.element_at(F.lit(share), F.col("to") + 1)).select("row", "to")
         links = cut_lineage(
