@@ -147,9 +147,10 @@ def top_cities_by_readings(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def temperature_histogram(spark: SparkSession, data_dir: str, width: float = 10.0) -> DataFrame:
     """Readings per city in bins of ``width`` degrees, bin_start = width * floor(t / width)."""
-    binned = _accepted(spark, data_dir).select(
-        "city", (F.floor(F.col("temperature") / width) * F.lit(width)).cast("double").alias("bin_start")
-    )
+    ratio = F.col("temperature") / width
+    # From 2^53 on, a double has no fraction, and may be too large for floor's long.
+    low = F.when(F.abs(ratio) < float(1 << 53), F.floor(ratio).cast("double")).otherwise(ratio)
+    binned = _accepted(spark, data_dir).select("city", (low * F.lit(float(width))).alias("bin_start"))
     return binned.groupBy("city", "bin_start").agg(F.count(F.lit(1)).alias("readings"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..session import cut_lineage
 from ..operators.constraints import result_rule_violations
 from ..operators.serial import next_id, with_serial_id
 from ..schemas import RESULTS_DDL
@@ -30,7 +31,9 @@ class AppendOnlyResults:
     def _appended(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(f"{RESULTS_DDL}, append STRING").parquet(self.append_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self, excluding: str | None = None) -> DataFrame:
@@ -56,7 +59,7 @@ class AppendOnlyResults:
         """
         # Validate once and pin the result, so the written and the refused
         # rows come from one computation and ids see fixed partitions.
-        checked = rows.withColumn("violations", result_rule_violations()).checkpoint(eager=True)
+        checked = cut_lineage(rows.withColumn("violations", result_rule_violations()))
         ok = checked.where(F.size("violations") == 0).drop("violations")
         refused = checked.where(F.size("violations") > 0)
         start = next_id(self.read(excluding=tag))

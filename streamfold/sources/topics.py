@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..schemas import ENVELOPE
 
@@ -73,15 +74,34 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str, **extra: str) ->
     return raw.select(*[F.col(f.name) for f in ENVELOPE.fields])
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """One more than the last offset of partition 0 in a landing folder."""
+    try:
+        landed = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = landed.where(F.col("partition") == 0).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_to_folder(messages: DataFrame, path: str, batch_label: str | None = None) -> None:
     """Append keyless messages to a landing folder, one subfolder per topic partition.
 
-    ``messages`` needs ``value`` and may carry the other envelope columns;
-    missing ones are filled (NULL key, offset NULL until a broker assigns
-    one). A failed write raises, so the caller's run fails.
+    ``messages`` needs ``value`` and ``topic`` and may carry the other envelope
+    columns. As a broker would, this gives messages without a position the next
+    offsets of partition 0 (rising, with gaps) and the present time. One job at a
+    time may publish to a folder. A failed write raises, so the caller's run fails.
     """
     cols = {f.name: f for f in ENVELOPE.fields}
     filled = messages
+    if "offset" not in messages.columns:
+        first = _next_offset(messages.sparkSession, path)
+        filled = filled.withColumn("offset", F.monotonically_increasing_id() + F.lit(first))
+        filled = filled.withColumn("partition", F.lit(0))
+    if "timestamp" not in messages.columns:
+        filled = filled.withColumn("timestamp", F.current_timestamp())
     for name, field in cols.items():
         if name not in filled.columns:
             filled = filled.withColumn(name, F.lit(None).cast(field.dataType))

@@ -23,7 +23,7 @@ from ..plans.tables import (
 from ..schemas import POSITION, USER_FIELDS
 from ..session import new_run_dir
 from ..sources.results_table import AppendOnlyResults
-from ..sources.topics import landed_table_glob, stream_topic
+from ..sources.topics import landed_table_glob, publish_to_folder, stream_topic
 from ..functions.payloads import encode_json
 from .ingest import USERS_TOPIC_NAME, UserIngestJob, stream_responses
 from .live import drain_then_flush, processing_time_means, watermarked_means
@@ -46,13 +46,13 @@ def _weather_run(spark: SparkSession, data_dir: str, job_name: str, **job_args)
 
 def weather_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather topic into per-minute means appended to the results table."""
-    job = _weather_run(spark, data_dir, "weather_window_stream")
+    job = _weather_run(spark, data_dir, "weather_window_stream", print_results=True)
     return job.finalize(results_table(spark, data_dir, job.work_dir))
 
 
 def weather_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole results table after the weather job appended this run's means."""
-    job = _weather_run(spark, data_dir, "weather_results_append", console_rows=0)
+    job = _weather_run(spark, data_dir, "weather_results_append")
     table = results_table(spark, data_dir, job.work_dir)
     job.finalize(table)
     return table.read()
@@ -60,13 +60,13 @@ def weather_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted readings landed by the weather job, partitioned by day, one row per message."""
-    job = _weather_run(spark, data_dir, "readings_to_table", console_rows=0, keep_readings=True)
+    job = _weather_run(spark, data_dir, "readings_to_table", keep_readings=True)
     return job.readings().select(*POSITION, "timestamp", "day", "city", "temperature")
 
 
 def console_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch window means, printed and stored from one computation of each batch."""
-    job = _weather_run(spark, data_dir, "console_fanout", console_rows=20)
+    job = _weather_run(spark, data_dir, "console_fanout", print_batches=True)
     states = job.partial_states()
     return states.select(
         "batch_id",
@@ -225,12 +225,7 @@ def encode_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_run_dir(spark, "encode_user_messages")
     rows = read_table(spark, data_dir, USERS_TABLE)
-    messages = rows.select(
-        "id",
-        F.lit(None).cast("binary").alias("key"),
-        encode_json(*USER_FIELDS).alias("value"),
-        F.lit(USERS_TOPIC_NAME).alias("topic"),
-    )
-    # The write raises on failure, which fails the job.
-    messages.write.mode("overwrite").parquet(f"{work}/users_topic")
-    return spark.read.parquet(f"{work}/users_topic").select("id", "key", "value")
+    messages = rows.select(encode_json(*USER_FIELDS).alias("value"), F.lit(USERS_TOPIC_NAME).alias("topic"))
+    publish_to_folder(messages, f"{work}/users_topic")
+    sent = spark.read.parquet(f"{work}/users_topic")
+    return sent.select(F.get_json_object(F.col("value").cast("string"), "$.id").alias("id"), "key", "value")

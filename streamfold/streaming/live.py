@@ -93,17 +93,22 @@ def drain_then_flush(
     query: StreamingQuery,
     flush_seconds: float,
     idle_batches: int = 3,
-    timeout_seconds: float = 600.0,
+    timeout_seconds: float | None = None,
     poll_seconds: float = 0.5,
 ) -> None:
     """Wait until the file input is drained, keep running ``flush_seconds`` more, then stop.
 
     The input counts as drained after ``idle_batches`` consecutive
-    micro-batches that read no file rows (heartbeats do not count).
+    micro-batches that read no file rows (heartbeats do not count). If that
+    takes longer than ``timeout_seconds``, the query is stopped and an error
+    raised, so partial output is never taken for the whole.
     """
-    deadline = time.monotonic() + timeout_seconds
+    deadline = time.monotonic() + timeout_seconds if timeout_seconds else float("inf")
     seen_input = False
-    while time.monotonic() < deadline:
+    while True:
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"input not drained within {timeout_seconds} seconds")
         if query.exception() is not None:
             raise query.exception()
         progress = query.recentProgress

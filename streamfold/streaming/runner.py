@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BatchFn = Callable[[DataFrame, int], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SPARK_DEFAULT = "200"
 
 
 @contextmanager
@@ -23,9 +24,10 @@ def _shuffle_partitions(stream: DataFrame, partitions: int | None) -> Iterator[N
     once, so the choice does not leak into other work.
     """
     session = stream.sparkSession
-    if partitions is None:
-        partitions = session.sparkContext.defaultParallelism
     before = session.conf.get(_SHUFFLE_PARTITIONS)
+    if partitions is None:
+        chosen = before != _SPARK_DEFAULT or session.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS)
+        partitions = int(before) if chosen else session.sparkContext.defaultParallelism
     session.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
     try:
         yield
@@ -36,9 +38,9 @@ def _shuffle_partitions(stream: DataFrame, partitions: int | None) -> Iterator[N
 def start_writer(writer: DataStreamWriter, stream: DataFrame, partitions: int | None = None, path: str | None = None) -> StreamingQuery:
     """Start ``writer`` (built on ``stream``) with ``partitions`` shuffle and state partitions.
 
-    ``partitions`` defaults to the cluster's default parallelism (its
-    total task slots), which sizes per-batch shuffles and state stores to
-    the cluster rather than to a fixed session default.
+    Without ``partitions`` the session's own setting counts. Where nobody has
+    changed Spark's default, the cluster's default parallelism (its total task
+    slots) sizes per-batch shuffles and state stores instead.
     """
     with _shuffle_partitions(stream, partitions):
         return writer.start(path) if path else writer.start()
@@ -57,8 +59,14 @@ def run_until_drained(
     the start (respecting rate limits such as ``maxFilesPerTrigger``).
     A failure in any batch raises here, so the caller's run fails.
     """
+    done: list[int] = []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, batch_id)
+        done.append(int(batch_id))
+
     writer = (
-        stream.writeStream.foreachBatch(process_batch)
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
@@ -66,9 +74,7 @@ def run_until_drained(
         writer = writer.queryName(name)
     query = start_writer(writer, stream, partitions)
     query.awaitTermination()
-    return sorted(
-        {int(p["batchId"]) for p in query.recentProgress if p.get("numInputRows", 0) > 0}
-    )
+    return sorted(set(done))
 
 
 def start_continuous(

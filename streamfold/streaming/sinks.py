@@ -8,9 +8,10 @@ table with a ``batch_id`` column.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 Sink = Callable[[DataFrame, int], None]
@@ -31,16 +32,28 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None) ->
         reader = reader.schema(schema)
     try:
         return reader.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def console_sink(num_rows: int = 20, title: str = "batch") -> Sink:
-    """Print up to ``num_rows`` rows of each micro-batch, like the console sink."""
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row[0], flush=True)
+
+
+def print_rows(df: DataFrame) -> None:
+    """Print every row as JSON, each on the executor that holds it."""
+    df.select(F.to_json(F.struct("*"))).foreachPartition(_print_rows)
+
+
+def console_sink(title: str = "batch") -> Sink:
+    """Print all rows of each micro-batch; the rows appear in the executors' output."""
 
     def show(df: DataFrame, batch_id: int) -> None:
         print(f"-------- {title} {batch_id} --------")
-        df.show(num_rows, truncate=False)
+        print_rows(df)
 
     return show
 

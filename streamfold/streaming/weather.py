@@ -26,7 +26,7 @@ from ..operators.averages import window_bounds, with_mean
 from ..schemas import PARTIALS_DDL, POSITION
 from ..sources.results_table import AppendOnlyResults
 from .runner import run_until_drained
-from .sinks import console_sink, fan_out, read_batches, write_batch
+from .sinks import console_sink, fan_out, print_rows, read_batches, write_batch
 
 READINGS_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -85,14 +85,16 @@ class WeatherWindowJob:
         spark: SparkSession,
         work_dir: str,
         window_seconds: int = 60,
-        console_rows: int = 20,
+        print_batches: bool = False,
+        print_results: bool = False,
         keep_readings: bool = False,
         dedupe_across_batches: bool = True,
     ):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.window_seconds = window_seconds
-        self.console_rows = console_rows
+        self.print_batches = print_batches
+        self.print_results = print_results
         self.keep_readings = keep_readings
         self.dedupe_across_batches = dedupe_across_batches
 
@@ -124,11 +126,11 @@ class WeatherWindowJob:
             decoded.unpersist()
 
     def _show_means(self, states: DataFrame, batch_id: int) -> None:
-        if self.console_rows:
+        if self.print_batches:
             means = states.select(
                 "window_start", "city", (F.col("sum") / F.col("count")).alias("average_temperature")
             )
-            console_sink(self.console_rows, "weather means, batch")(means, batch_id)
+            console_sink("weather means, batch")(means, batch_id)
 
     def _write_states(self, states: DataFrame, batch_id: int) -> None:
         write_batch(states, self.path("partials"), batch_id)
@@ -166,13 +168,21 @@ class WeatherWindowJob:
         rows = read_batches(self.spark, self.path("quarantine"), QUARANTINE_DDL)
         return rows if rows is not None else self.spark.createDataFrame([], QUARANTINE_DDL)
 
-    def merged(self, after_batch: int = -1) -> DataFrame:
-        """Window means merged from the states of batches after ``after_batch``.
+    def merged(self, after_batch: int = -1, through: int | None = None) -> DataFrame:
+        """Means of the windows that batches after ``after_batch`` touched.
+
+        A window counts all its states up to batch ``through``, those of
+        earlier runs too, so late readings give the full mean anew.
 
         Columns: window_start, window_end, city, batches, reading_count,
         temperature_sum, average_temperature.
         """
-        states = self.partial_states().where(F.col("batch_id") > after_batch)
+        states = self.partial_states()
+        if through is not None:
+            states = states.where(F.col("batch_id") <= through)
+        if after_batch >= 0:
+            touched = states.where(F.col("batch_id") > after_batch).select("window_start", "city").distinct()
+            states = states.join(touched, ["window_start", "city"], "left_semi")
         merged = states.groupBy("window_start", "city").agg(
             F.max("window_end").alias("window_end"),
             F.count(F.lit(1)).alias("batches"),
@@ -181,8 +191,9 @@ class WeatherWindowJob:
         )
         return with_mean(merged)
 
-    def _finalized_through(self) -> int:
-        done = read_batches(self.spark, self.path("finalized"), "through BIGINT, batch_id BIGINT")
+    def _marked(self, marker: str) -> int:
+        """The highest batch noted under ``marker``, or -1."""
+        done = read_batches(self.spark, self.path(marker), "through BIGINT, batch_id BIGINT")
         if done is None:
             return -1
         top = done.agg(F.max("through")).first()[0]
@@ -193,11 +204,12 @@ class WeatherWindowJob:
 
         Returns the rows written: window_start, window_end, city,
         reading_count, average_temperature, id. Refused rows go to
-        ``refused/``. Safe to repeat: the append is tagged with the last
-        batch it covers.
+        ``refused/``. Safe to stop and repeat: the last batch to cover is
+        noted in ``planned/`` before anything is appended, and a run that finds
+        such a note without its end finishes exactly that append first.
         """
-        after = self._finalized_through()
-        last = self.partial_states().agg(F.max("batch_id")).first()[0]
+        after, planned = self._marked("finalized"), self._marked("planned")
+        last = planned if planned > after else self.partial_states().agg(F.max("batch_id")).first()[0]
         if last is None or int(last) <= after:
             return self.spark.createDataFrame(
                 [],
@@ -205,10 +217,13 @@ class WeatherWindowJob:
                 "reading_count BIGINT, average_temperature DOUBLE, id BIGINT",
             )
         last = int(last)
-        merged = self.merged(after_batch=after)
+        marker = self.spark.createDataFrame([(last,)], "through BIGINT")
+        write_batch(marker, self.path("planned"), last)
+        merged = self.merged(after_batch=after, through=last)
         written, refused = results.append(merged, tag=f"through-{last}")
         write_batch(refused, self.path("refused"), last)
-        marker = self.spark.createDataFrame([(last,)], "through BIGINT")
+        if self.print_results:
+            print_rows(written.select("window_start", "city", "average_temperature", "id"))
         write_batch(marker, self.path("finalized"), last)
         return written.select(
             "window_start", "window_end", "city", "reading_count", "average_temperature", "id"

@@ -49,7 +49,7 @@ def _expected(rows):
 
 def test_weather_job_batches_restart_and_finalize(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
-    job = WeatherWindowJob(spark, os.path.join(scratch_dir, "job"), console_rows=0, keep_readings=True)
+    job = WeatherWindowJob(spark, os.path.join(scratch_dir, "job"), keep_readings=True)
     land(spark, BATCH_1, f"{landing}/b1")
     assert job.run(stream_topic(spark, landing)) == [0]
     land(spark, BATCH_2, f"{landing}/b2")
