@@ -119,8 +119,11 @@ def test_shards_are_even_and_keep_copies_together(spark):
     placed = shards.balanced_shards(docs.select("row"), docs.where("hub is not null"), 8).join(docs, "row")
     sizes = placed.groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("top"), F.count_distinct("slot").alias("d"))
     assert [tuple(r)[1:] for r in sizes.collect()] == [(50, 49, 50)] * 8
-    spread = {r["hub"]: r["n"] for r in placed.groupBy("hub").agg(F.count_distinct("shard").alias("n")).collect()}
-    assert sum(spread[h] for h in range(7)) <= 9 and spread[100] <= 5  # 130 documents need three shards
+    held = {}
+    for row in placed.where("hub is not null").groupBy("hub", "shard").count().collect():
+        held.setdefault(row["hub"], []).append(row["count"])
+    assert sum(len(held[h]) for h in range(7)) <= 9
+    assert sum(sorted(held[100])[-3:]) >= 0.8 * 130  # a group of 130 needs three shards of 50
 
 
 def test_classifiers_on_held_out_documents(spark):
