@@ -98,8 +98,7 @@ def balanced_shards(docs: DataFrame, hubs: DataFrame, shards: int) -> DataFrame:
     buckets = total // BUCKET_ROWS // shards + 1
     start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
     placed = propagate(hubs.select("row", "hub", start.alias("shard")), capacity)
-    home = hubs.groupBy("row").agg(F.min("hub").alias("hub"))
-    ranked = cut_lineage(_numbered(placed.join(home, "row"), "shard", F.xxhash64("hub"), buckets))
+    ranked = cut_lineage(_numbered(placed, "shard", F.xxhash64("row"), buckets))
     fits = F.col("number") < F.element_at(F.lit(capacity), F.col("shard") + 1)
     settled = ranked.where(fits).select("row", "shard", F.col("number").alias("slot"))
     held = {r["shard"]: r["count"] for r in settled.groupBy("shard").count().collect()}
