@@ -7,18 +7,21 @@ set is cut into parts by the hash of each n-gram, more parts than there are
 n-grams in which similar sets of its size can differ, so that they share at least
 one whole part; the inverted lists of parts say which sets do. Which sizes
 count as small depends on the cost of both ways in the data. Sets that meet in
-some list form a family, and within a family the exact similarity of all pairs
-is worked out from inverted lists in memory, in blocks of bounded size.
+some list form a family. A large family is split first: short bit vectors give a
+lower bound of how many n-grams two sets differ in, and only sets that may be
+similar stay together. Within a family the exact similarity of all pairs is worked
+out from inverted lists in memory, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.llm.batches import SLICE_BYTES, map_slices, text_slices, utf8
@@ -35,6 +38,8 @@ STRONG = 4
 BUCKET_ENTRIES = 100_000
 #: Texts compared with each other at once, and the n-grams they may have in all.
 BLOCK, BLOCK_GRAMS = 2048, 2_000_000
+#: The same for bit vectors, which take a thirtieth of the room.
+BLOCK_VECTORS, BLOCK_VECTOR_GRAMS = 8192, 30_000_000
 
 _U = np.uint64
 _P = 0x9E3779B97F4A7C15
@@ -102,8 +107,35 @@ def ngram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], grams[new]
 
 
+def parity_vectors(owner: np.ndarray, grams: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each set, which of its hash slots hold an odd number of n-grams, as bits.
+
+    An n-gram that only one of two sets has changes one bit, so two vectors differ
+    in no more bits than the sets do in n-grams. There are at least 1.5 slots for
+    each n-gram, and their number is a power of two, so a vector can be folded.
+    """
+    width = 1 << np.ceil(np.log2(np.maximum(size * 1.5 / 64, 1))).astype(np.int64)
+    ends = np.cumsum(width)
+    bits = np.zeros(int(width.sum()), _U)
+    slot = grams % (width[owner] * 64).astype(_U)
+    np.bitwise_xor.at(bits, (ends - width)[owner] + (slot >> _U(6)).astype(np.int64), _U(1) << (slot & _U(63)))
+    return [v.tobytes() for v in np.split(bits, ends[:-1])] if len(size) else []
+
+
+def _folded(vectors: list[bytes]) -> np.ndarray:
+    """Vectors as rows of one array, all folded to the length of the shortest."""
+    length = np.array([len(v) for v in vectors]) // 8
+    least = int(length.min())
+    rows = np.empty((len(vectors), least), _U)
+    for n in np.unique(length):
+        at = np.flatnonzero(length == n)
+        longer = np.frombuffer(b"".join(vectors[k] for k in at), _U).reshape(len(at), -1, least)
+        rows[at] = np.bitwise_xor.reduce(longer, axis=1)
+    return rows
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
-    """For each text: size and 128-bit hash of its set, and for small sets the keys of their subsets."""
+    """For each text: size, 128-bit hash and bit vector of its set, and for small sets the keys of their subsets."""
 
     def start():
         def apply(part):
@@ -119,11 +151,12 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                 "one": one.view(np.int64),
                 "two": two.view(np.int64),
                 "subsets": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(subsets)),
+                "bits": pa.array(parity_vectors(owner, grams, size), pa.binary()),
             }
 
         return apply
 
-    return map_slices(docs, "text", start, "doc_id long, size long, one long, two long, subsets array<long>")
+    return map_slices(docs, "text", start, "doc_id long, size long, one long, two long, subsets array<long>, bits binary")
 
 
 def _sets(part: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -273,6 +306,75 @@ def _compare(percent: int):
     return run
 
 
+def _maybe_similar(percent: int):
+    """A function that links the sets of one block whose bit vectors are near enough for similar sets."""
+
+    def run(block: pa.Table) -> pa.Table:
+        size = block.column("size").to_numpy()
+        order = np.argsort(size, kind="stable")
+        size, ids, top = size[order], block.column("node").to_numpy()[order], block.column("top").to_numpy()[order]
+        bits = _folded(block.column("bits").take(pa.array(order)).to_pylist())
+        label = np.arange(len(ids))
+        least = np.searchsorted(size, -(-percent * size // 100))
+        for k in np.flatnonzero(top & (least < label)):
+            apart = np.bitwise_count(bits[least[k] : k] ^ bits[k]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (size[least[k] : k] + size[k]) * (100 - percent)
+            joined = np.unique(np.append(label[least[k] : k][near], label[k]))
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+        linked = label != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[label[linked]]})
+
+    return run
+
+
+def _block_pairs(column: str, parts: Column) -> Column:
+    """The pairs of parts, out of ``parts``, that the row's own part belongs to; each two parts have one pair."""
+    own = F.pmod(F.xxhash64(column), parts).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), parts - 1),
+        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
+    )
+
+
+def _with_roots(named: DataFrame) -> DataFrame:
+    """Nodes and their ``family``, with the smallest node of each component, which names it."""
+    return named.select("node", F.col("component").alias("family")).union(named.select("component", "component").distinct())
+
+
+def _split_large(families: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+    """``families`` (``node``, ``family``, ``size``) with each large one cut into those whose sets may be similar.
+
+    Sets are compared by their bit vectors within a band of sizes and the band
+    below it, as similar sets are at most one band apart.
+    """
+    share = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)
+    large = cut_lineage(families.groupBy("family").agg(share.alias("share")).where("share > 0.5").select("family"))
+    if large.isEmpty():
+        return families
+    members = cut_lineage(families.join(large, "family"))
+    band = F.floor(F.log("size") / math.log(100.01 / percent))
+    banded = members.withColumn(
+        "at",
+        F.explode(
+            F.array(
+                F.struct(band.alias("band"), F.lit(True).alias("top")),
+                F.struct((band + 1).alias("band"), F.lit(False).alias("top")),
+            )
+        ),
+    ).select("node", "family", "size", "at.*")
+    load = F.greatest(F.count("*") / BLOCK_VECTORS, F.sum("size") / BLOCK_VECTOR_GRAMS)
+    parts = banded.groupBy("family", "band").agg(F.ceil(load * 2).cast("int").alias("parts"))
+    dealt = (
+        banded.join(parts, ["family", "band"])
+        .join(vectors, "node")
+        .withColumn("pair", F.explode(_block_pairs("node", F.col("parts"))))
+    )
+    links = dealt.groupBy("family", "band", "pair").applyInArrow(_maybe_similar(percent), "a long, b long")
+    finer = _with_roots(components(links)).join(members.select("node", "size"), "node")
+    return cut_lineage(families.join(large, "family", "left_anti").select("node", "family", "size").union(finer))
+
+
 def _family_links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join all similar texts of each family (``node``, ``family``, ``size``)."""
     share = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_GRAMS)  # of what may be compared at once
@@ -301,11 +403,7 @@ def _family_links(docs: DataFrame, families: DataFrame, words: int, percent: int
     )
     # Small families share a block; a large one is cut into parts, and each two parts meet in a block.
     parts = F.ceil(F.col("share") * 2).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), parts - 1),
-        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
-    )
+    pairs = _block_pairs("doc_id", parts)
     packs = F.pmod(F.xxhash64("family"), F.lit(int(total * 16) + 1))
     whole = F.col("share") <= 0.5
     key = F.when(whole, F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(pairs)
@@ -340,11 +438,11 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     )
     least = -(-percent * (small + 1) // 100)  # smaller sets are not similar to any large one
     total = classes.agg(F.sum("size")).first()[0] or 0
-    met = components(_meetings(docs, words, percent, least, total))
-    met = met.select("node", F.col("component").alias("family")).union(met.select("component", "component").distinct())
+    met = _with_roots(components(_meetings(docs, words, percent, least, total)))
     families = cut_lineage(
         met.join(classes, F.col("node") == F.col("one")).select(F.col("first").alias("node"), "family", "size")
     )
+    families = _split_large(families, sets.select(F.col("doc_id").alias("node"), "bits"), percent)
     links = _family_links(docs, families, words, percent).union(by_subset)
     named = components(links).select(F.col("node").alias("first"), "component")
     groups = cut_lineage(

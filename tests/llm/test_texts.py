@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,8 +53,10 @@ def _ngrams(text, words):
     return {tuple(found[k : k + words]) for k in range(max(1, len(found) - words + 1))} if found else set()
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
-def test_similar_texts_match_all_pairs(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(4, 85, 2048), (5, 80, 2048), (5, 80, 2)])
+def test_similar_texts_match_all_pairs(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)  # with 2, every family counts as large and is split
+    monkeypatch.setattr(jaccard, "BLOCK_VECTORS", 4 * block)
     draw = random.Random(words)
     texts = list(ODD)
     for _ in range(30):  # made-up word lists and copies with a few changes
@@ -75,6 +78,17 @@ def test_similar_texts_match_all_pairs(spark, words, percent):
     assert found == {k: (len(s), least[k]) for k, s in enumerate(sets)}
 
 
+def test_bit_vectors_differ_in_no_more_bits_than_sets_in_ngrams():
+    draw = np.random.default_rng(3)
+    grams = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
+    sets = [grams[:n] for n in (1, 40, 300, 330, 700)] + [grams[200:650]]
+    size = np.array([len(s) for s in sets])
+    rows = jaccard._folded(jaccard.parity_vectors(np.repeat(np.arange(len(sets)), size), np.concatenate(sets), size))
+    for a, one in enumerate(sets):
+        for b, two in enumerate(sets):
+            assert np.bitwise_count(rows[a] ^ rows[b]).sum() <= len(set(one.tolist()) ^ set(two.tolist()))
+
+
 def test_similar_texts_of_an_empty_table(none):
     assert jaccard.similar_texts(none).count() == 0
 
