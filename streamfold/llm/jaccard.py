@@ -362,15 +362,15 @@ def _split_large(families: DataFrame, vectors: DataFrame, percent: int) -> DataF
                 F.struct((band + 1).alias("band"), F.lit(False).alias("top")),
             )
         ),
-    ).select("node", "family", "size", "at.*")
+    ).select("node", "size", "at.top", F.xxhash64("family", "at.band").alias("group"))
     load = F.greatest(F.count("*") / BLOCK_VECTORS, F.sum("size") / BLOCK_VECTOR_GRAMS)
-    parts = banded.groupBy("family", "band").agg(F.ceil(load * 2).cast("int").alias("parts"))
+    parts = banded.groupBy("group").agg(F.ceil(load * 2).cast("int").alias("parts"))
     dealt = (
-        banded.join(parts, ["family", "band"])
+        banded.join(parts, "group")
         .join(vectors, "node")
         .withColumn("pair", F.explode(_block_pairs("node", F.col("parts"))))
     )
-    links = dealt.groupBy("family", "band", "pair").applyInArrow(_maybe_similar(percent), "a long, b long")
+    links = dealt.groupBy("group", "pair").applyInArrow(_maybe_similar(percent), "a long, b long")
     finer = _with_roots(components(links)).join(members.select("node", "size"), "node")
     return cut_lineage(families.join(large, "family", "left_anti").select("node", "family", "size").union(finer))
 
