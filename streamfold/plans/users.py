@@ -226,7 +226,7 @@ def profile_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in USER_FIELDS:
         aggs.append(F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"n_{c}"))
-        aggs.append(F.count(F.when(F.col(c).rlike(r"^\s*$"), F.lit(1))).alias(f"e_{c}"))
+        aggs.append(F.count(F.when(F.col(c).rlike(r"(?U)^\s*$"), F.lit(1))).alias(f"e_{c}"))
     wide = profiles.agg(*aggs)
     stacked = ", ".join(f"'{c}', n_{c}, e_{c}" for c in USER_FIELDS)
     long = wide.selectExpr("rows", f"stack({len(USER_FIELDS)}, {stacked}) AS (column_name, nulls, empties)")
@@ -260,7 +260,7 @@ FROM user_profiles GROUP BY 1
 
 PROFILE_FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
-       count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS empties,
+       count(*) FILTER (WHERE regexp_full_match({c}, '[\\s\\x0B\\x{{85}}\\p{{Z}}]*')) AS empties,
        count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_share
 FROM user_profiles"""
     for c in USER_FIELDS

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from streamfold.functions import profiles as PR
 from streamfold.functions import text as TX
 from streamfold.operators import averages, constraints, ordering, serial, upsert
+from streamfold.plans import users
+from streamfold.schemas import USER_FIELDS
 
 UTC = dt.timezone.utc
 
@@ -353,3 +355,12 @@ def test_profile_and_user_histories_match_model(spark):
         snapshot[uid] = record
     as_of = {r["id"]: r.asDict() for r in users.user_snapshot_as_of(spark, data).collect()}
     assert as_of == snapshot
+
+
+def test_blank_values_include_unicode_white_space(spark, tmp_path):
+    blanks = ["", " \t", "\u3000", "\u00a0\u2003", "\u200b", "x ", None]
+    rows = [tuple([str(k)] + [value] * (len(USER_FIELDS) - 1)) for k, value in enumerate(blanks)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in USER_FIELDS))
+    table.write.parquet(f"{tmp_path}/user_profiles.parquet")
+    found = {r["column_name"]: (r["nulls"], r["empties"]) for r in users.profile_field_completeness(spark, str(tmp_path)).collect()}
+    assert found == {c: (1, 4) if k else (0, 0) for k, c in enumerate(USER_FIELDS)}
