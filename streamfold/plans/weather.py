@@ -132,9 +132,16 @@ def city_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_cities_by_readings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` cities with the most readings, their rank and share of all readings."""
     per_city = _accepted(spark, data_dir).groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
-    # One row per city text (a few hundred; it does not grow with the
-    # readings), so the total over all of them is a small single-task window.
-    with_total = per_city.withColumn("_total", F.sum("readings").over(Window.partitionBy()))
+    # Each bucket of cities passes on its best ones, and its sum with the first, so
+    # the last step sees a bounded number of rows however many cities there are.
+    bucketed = per_city.withColumn("_bucket", F.pmod(F.xxhash64("city"), F.lit(1024)))
+    bucket = Window.partitionBy("_bucket")
+    best = (
+        bucketed.withColumn("_place", F.row_number().over(bucket.orderBy(F.desc("readings"), F.asc("city"))))
+        .withColumn("_sum", F.when(F.col("_place") == 1, F.sum("readings").over(bucket)))
+        .where(F.col("_place") <= k)
+    )
+    with_total = best.withColumn("_total", F.sum("_sum").over(Window.partitionBy()))
     top = with_total.orderBy(F.desc("readings"), F.asc("city")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("readings"), F.asc("city")))
     return top.select(

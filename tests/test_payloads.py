@@ -509,6 +509,8 @@ def test_city_rollups_match_model_on_topic(spark):
             totals[city] += n
     ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
     top = [(r["rank"], r["city"], r["readings"]) for r in weather.top_cities_by_readings(spark, data).orderBy("rank").collect()]
+    every = weather.top_cities_by_readings(spark, data, k=10**6).collect()
+    assert abs(sum(r["share"] for r in every) - 1) < 1e-9
     assert top == [(i + 1, c, n) for i, (c, n) in enumerate(ranked)]
 
     monthly = {(r["month"], r["city"]): (r["reading_count"], r["temperature_sum"]) for r in weather.monthly_city_mean_from_states(spark, data).collect()}
