@@ -28,7 +28,7 @@ from streamfold.llm.batches import SLICE_BYTES, map_slices, text_slices, utf8
 from streamfold.llm.components import components
 from streamfold.session import cut_lineage
 
-#: Largest sets that may be looked up by their subsets; above, more than one n-gram can differ.
+#: Largest sets that may be looked up by their subsets, however similar they have to be; each n-gram makes a key.
 SMALL = 12
 #: Set sizes from one band to the next grow by a quarter and more; sets of 80 percent in common are at most one band apart.
 BANDS = np.unique(np.append(np.arange(1, 6), np.ceil(5 * 1.26 ** np.arange(1, 110)))).astype(np.int64)
@@ -134,16 +134,16 @@ def _folded(vectors: list[bytes]) -> np.ndarray:
     return rows
 
 
-def _described(docs: DataFrame, words: int) -> DataFrame:
-    """For each text: size, 128-bit hash and bit vector of its set, and for small sets the keys of their subsets."""
+def _described(docs: DataFrame, words: int, most: int) -> DataFrame:
+    """For each text: size, 128-bit hash and bit vector of its set, and the keys of its subsets for up to ``most`` n-grams."""
 
     def start():
         def apply(part):
             owner, grams, size, one = _sets(part, words)
             two = np.zeros(len(size), _U)
             np.bitwise_xor.at(two, owner, _mixed(grams + _U(1)))
-            small = (size <= SMALL)[owner]
-            ends = np.concatenate([[0], np.cumsum(np.where(size <= SMALL, size, 0))])
+            small = (size <= most)[owner]
+            ends = np.concatenate([[0], np.cumsum(np.where(size <= most, size, 0))])
             subsets = (one[owner] ^ grams)[small].view(np.int64)
             return {
                 "doc_id": part.column("doc_id"),
@@ -167,20 +167,35 @@ def _sets(part: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.
     return owner, grams, np.bincount(owner, minlength=part.num_rows), one
 
 
-def _boundary(classes: DataFrame, percent: int) -> int:
-    """The largest set size for which looking up subsets costs no more than scanning lists.
+def _most_small(percent: int) -> int:
+    """The largest size up to which similar sets differ in one n-gram at most, but no more than ``SMALL``."""
+    return max(size for size in range(SMALL + 1) if _parts(np.array([size]), percent)[1][0] <= 1)
 
-    A subset costs one look-up; a list entry costs one, too, and each set that it
-    finds has to be compared n-gram by n-gram.
+
+def _boundary(sizes: dict[int, int], percent: int) -> int:
+    """The largest set size to look up by subsets, so that both ways together cost least; ``sizes`` counts the sets.
+
+    A subset costs one look-up, and so does the set itself; a list entry costs
+    one, too, and each set that it finds has to be compared n-gram by n-gram.
+    Sets just below the boundary may be similar to larger ones and go both ways.
     """
-    rows = classes.where(F.col("size") <= SMALL).groupBy("size").count().collect()
-    sizes = {r["size"]: r["count"] for r in rows}
-    best, saved, most = 0, 0, 0
-    for size in range(1, SMALL + 1):
-        saved += sizes.get(size, 0) * (_parts(np.array([size]), percent)[0][0] + size - (size + 1))
-        if saved >= most:
-            best, most = size, saved
-    return best
+    most = _most_small(percent)
+    size = np.arange(1, most + 1)
+    count = np.array([sizes.get(int(k), 0) for k in size])
+    looked_up = count * np.where((size - 1) * 100 >= size * percent, size + 1, 0)
+    listed = count * (np.bincount(part_keys(*_one_of_each(size), percent)[1], minlength=most) + size)
+    cost = [looked_up[:k].sum() + listed[size >= _least_listed(k, percent)].sum() for k in range(most + 1)]
+    return most - int(np.argmin(cost[::-1]))
+
+
+def _one_of_each(size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owners, n-grams and sizes of one example set of each size."""
+    return np.repeat(np.arange(len(size)), size), _mixed(np.arange(1, size.sum() + 1).astype(_U)), size
+
+
+def _least_listed(small: int, percent: int) -> int:
+    """The size of the smallest sets that can be similar to one of more than ``small`` n-grams."""
+    return -(-percent * (small + 1) // 100)
 
 
 def _parts(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -422,10 +437,12 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     distinct n-grams. A text without words is linked with nothing; nor is null.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = cut_lineage(_described(docs, words))
+    most = _most_small(percent)
+    sets = cut_lineage(_described(docs, words, most))
     filled = sets.where("size > 0")
     classes = cut_lineage(filled.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.min("size").alias("size")))
-    small = _boundary(classes, percent)
+    sizes = {r["size"]: r["count"] for r in classes.where(F.col("size") <= most).groupBy("size").count().collect()}
+    small = _boundary(sizes, percent)
     by_subset = (
         sets.where(F.col("size").between(2, small) & ((F.col("size") - 1) * 100 >= F.col("size") * percent))
         .select("one", "two", "size", F.explode("subsets").alias("key"))
@@ -436,7 +453,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         .where("less = size - 1")
         .select("a", "b")
     )
-    least = -(-percent * (small + 1) // 100)  # smaller sets are not similar to any large one
+    least = _least_listed(small, percent)
     total = classes.agg(F.sum("size")).first()[0] or 0
     met = _with_roots(components(_meetings(docs, words, percent, least, total)))
     families = cut_lineage(

@@ -78,6 +78,24 @@ def test_similar_texts_match_all_pairs(spark, monkeypatch, words, percent, block
     assert found == {k: (len(s), least[k]) for k, s in enumerate(sets)}
 
 
+def test_short_texts_that_differ_in_the_last_word_are_similar(spark):
+    texts = []
+    for n in range(5, 20):
+        base = [f"t{n}w{k}" for k in range(n)]
+        texts += [" ".join(base), " ".join([*base[:-1], "other"]), " ".join([*base, "two", "more"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _rows(jaccard.similar_texts(docs, 5, 80), "component_id")
+    for k, n in enumerate(range(5, 20)):
+        grams = n - 4  # the second text lacks one of them and has one of its own, the third has two more
+        assert (found[3 * k + 1] == found[3 * k]) == (100 * (grams - 1) >= 80 * (grams + 1)), n
+        assert (found[3 * k + 2] == found[3 * k]) == (100 * grams >= 80 * (grams + 2)), n
+
+
+def test_the_way_to_join_small_sets_depends_on_their_sizes():
+    assert [jaccard._most_small(percent) for percent in (80, 85, 100)] == [8, 12, 12]
+    assert jaccard._boundary({7: 1, 8: 1000}, 80) < jaccard._boundary({6: 1000, 7: 1000, 8: 1}, 80) == 8
+
+
 def test_bit_vectors_differ_in_no_more_bits_than_sets_in_ngrams():
     draw = np.random.default_rng(3)
     grams = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
