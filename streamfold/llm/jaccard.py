@@ -15,12 +15,14 @@ out from inverted lists in memory, in blocks of bounded size.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ BANDS = np.unique(np.append(np.arange(1, 6), np.ceil(5 * 1.26 ** np.arange(1, 11
 STRONG = 4
 #: List entries that one task takes together, on average.
 BUCKET_ENTRIES = 100_000
+#: Links found within a batch that travel in one row.
+LINK_ROWS = 65_536
 #: Texts compared with each other at once, and the n-grams they may have in all.
 BLOCK, BLOCK_GRAMS = 2048, 2_000_000
 #: The same for bit vectors, which take a thirtieth of the room.
@@ -254,11 +258,13 @@ def _meetings(docs: DataFrame, words: int, percent: int, least: int, total: int)
 
     List entries travel packed, one row for each batch and range of keys. Sets
     that meet within a batch are linked there, so a part that very many sets have
-    is sent once for each batch.
+    is sent once for each batch. Those links are complete: each row of them has a
+    bucket of its own, below 0, so no task has to hold more than one row at once.
     """
     bits = max(1, int(np.log2(total * 0.4 / BUCKET_ENTRIES + 1)) + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = itertools.count(-1 - (TaskContext.get().partitionId() << 32), -1)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 owner, grams, size, one = _sets(part, words)
@@ -271,7 +277,10 @@ def _meetings(docs: DataFrame, words: int, percent: int, least: int, total: int)
                     for k, (x, y) in enumerate(zip(np.split(keys, ends), np.split(heads, ends), strict=True))
                     if len(x)
                 ]
-                rows += [(-1 - k % 64, a[k : k + 65_536].tobytes(), b[k : k + 65_536].tobytes()) for k in range(0, len(a), 65_536)]
+                rows += [
+                    (next(own), a[k : k + LINK_ROWS].tobytes(), b[k : k + LINK_ROWS].tobytes())
+                    for k in range(0, len(a), LINK_ROWS)
+                ]
                 yield pa.RecordBatch.from_pylist(
                     [{"bucket": k, "x": x, "y": y} for k, x, y in rows],
                     schema=pa.schema([("bucket", pa.int64()), ("x", pa.binary()), ("y", pa.binary())]),

@@ -96,6 +96,19 @@ def test_the_way_to_join_small_sets_depends_on_their_sizes():
     assert jaccard._boundary({7: 1, 8: 1000}, 80) < jaccard._boundary({6: 1000, 7: 1000, 8: 1}, 80) == 8
 
 
+def test_links_within_batches_are_spread_over_tasks(spark):
+    texts = [" ".join(f"g{k // 10}w{j}" for j in range(40)) + f" last{k}" for k in range(320)]
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), 16)  # 20 each, so similar ones are in one batch
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        met = jaccard._meetings(docs, 5, 80, 1, 320 * 37).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    held = [r["count"] for r in met]
+    assert len(held) > 3 and max(held) < sum(held) / 2
+
+
 def test_bit_vectors_differ_in_no_more_bits_than_sets_in_ngrams():
     draw = np.random.default_rng(3)
     grams = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
