@@ -4,13 +4,14 @@ Documents rarely belong to one domain alone, so a classifier learned from a
 labelled table says with what probability a document belongs to each. Every
 document then gets a rate, the number of times it is to be used on average. The
 rates are the non-negative numbers that bring the expected tokens of each domain
-to its target, by least squares, and otherwise stay close to one. They are found
-by projected gradient steps; a step needs only one sum for each domain from all
-documents.
+to its target, by least squares, and otherwise stay close to one. Such rates follow
+from one price for each domain. The prices are found by Newton steps; a step needs
+only sums for each domain and each two domains from all documents.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,14 +93,26 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     return map_slices(kept, "text", start, "doc_id long, tokens long, posteriors array<double>")
 
 
+def _rate(price: np.ndarray) -> Column:
+    """One less the price of a document's domains, and never below zero."""
+    return F.greatest(F.lit(0.0), sum((F.col("posteriors")[k] * float(-p) for k, p in enumerate(price)), F.lit(1.0)))
+
+
 def fit_rates(
-    members: DataFrame, targets: list[float] | None = None, flatness: float = 0.7, pull: float = 0.001, steps: int = 60
+    members: DataFrame,
+    targets: list[float] | None = None,
+    flatness: float = 0.7,
+    pull: float = 0.001,
+    tolerance: float = 0.002,
+    names: list[str] | None = None,
 ) -> Column:
     """The rate of a row of ``members`` as a column of its ``posteriors``.
 
     ``targets`` are the wanted shares of all tokens, one for each domain. By default
     they are the present shares to the power ``flatness``, which lifts small
-    domains. ``pull`` is the weight of staying close to one. A domain without any
+    domains. ``pull`` is the weight of staying close to one; it is lowered where it
+    alone keeps a domain further from its target than ``tolerance``, relative to the
+    target. A warning tells which targets no rates can reach. A domain without any
     tokens is left out of the fit.
     """
     domains = len(members.select("posteriors").first()[0]) if not members.isEmpty() else 0
@@ -110,28 +123,63 @@ def fit_rates(
         return F.lit(1.0)
     wanted = np.array(targets) if targets else (present / total) ** flatness
     wanted = np.where(present > 0, wanted, 0)
-    wanted = np.maximum(wanted / wanted.sum() * total, 1e-9 * total)
-    used = present > 0
-    # Each domain's gap is measured relative to its target, each document's rate weighs as its tokens do.
-    scale = np.where(used, total / wanted, 0)
-    curve = [
-        F.sum(F.col("tokens") * F.col("posteriors")[i] * F.col("posteriors")[j]) for i in range(domains) for j in range(domains)
-    ]
-    gram = np.array(members.agg(*curve).first(), dtype=float).reshape(domains, domains) / total
-    step = 1 / (np.linalg.eigvalsh(gram * np.outer(scale, scale)).max() + pull)
-    rate, sums = F.lit(1.0), present
-    for _ in range(steps):
-        gap = np.where(used, sums / wanted - 1, 0)
-        if np.abs(gap).max() < 0.002:
+    wanted = np.maximum(wanted / wanted.sum(), 1e-9)
+    used = np.flatnonzero(present > 0)
+    share, pairs = wanted[used], [(i, j) for i in range(len(used)) for j in range(i + 1)]
+
+    def measure(price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the sum of squared rates, the domains' shares, and how these fall as prices rise."""
+        rated = members.select("tokens", "posteriors", _rate(price).alias("rate"))
+        part = [F.col("posteriors")[int(k)] for k in used]
+        live = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+        row = rated.agg(
+            F.sum(F.col("tokens") * F.col("rate") * F.col("rate")) / 2,
+            *[F.sum(F.col("tokens") * F.col("rate") * p) for p in part],
+            *[F.sum(live * part[i] * part[j]) for i, j in pairs],
+        ).first()
+        found = np.array(row, dtype=float) / total
+        curve = np.zeros((len(used), len(used)))
+        for (i, j), value in zip(pairs, found[1 + len(used) :], strict=True):
+            curve[i, j] = curve[j, i] = value
+        return found[0], found[1 : 1 + len(used)], curve
+
+    def settle(price: np.ndarray, pull: float) -> tuple[np.ndarray, np.ndarray]:
+        """The best prices for this pull, by Newton steps, and the relative gaps that they leave."""
+
+        def cost(price, squares):
+            own = price[used] * share
+            return squares + own.sum() + pull / 2 * (own**2).sum()
+
+        squares, sums, curve = measure(price)
+        while True:
+            # Everything is relative to the target, so a rare domain counts as much as a large one.
+            slope = 1 - sums / share + pull * price[used] * share
+            if np.abs(slope).max() < tolerance / 20:
+                break
+            step = np.linalg.solve(curve / np.outer(share, share) + pull * np.eye(len(used)), -slope)
+            now, length = cost(price, squares), 1.0
+            while True:
+                tried = price.copy()
+                tried[used] += length * step / share
+                squares, sums, curve = measure(tried)
+                if cost(tried, squares) <= now + 1e-4 * length * (slope @ step) + 1e-12 * abs(now):
+                    break
+                length /= 2
+                if length < 1e-9:  # below what sums of floats can tell apart
+                    return price, measure(price)[1] / share - 1
+            price = tried
+        return price, sums / share - 1
+
+    price, gap = settle(np.zeros(domains), pull)
+    while np.abs(gap).max() > tolerance:
+        pull /= 10
+        closer, left = settle(price, pull)
+        if np.abs(left).max() > np.abs(gap).max() / 2:
+            missed = [f"{names[k] if names else k}: {g:+.1%}" for k, g in zip(used, gap, strict=True) if abs(g) > tolerance]
+            warnings.warn(f"no rates reach the targets of these domains: {', '.join(missed)}", stacklevel=2)
             break
-        push = step * gap * scale
-        moved = sum((F.col("posteriors")[k] * float(push[k]) for k in range(domains)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate * (1 - step * pull) + step * pull - moved)
-        sums = np.array(
-            members.agg(*[F.sum(F.col("tokens") * F.col("posteriors")[k] * rate) for k in range(domains)]).first(),
-            dtype=float,
-        )
-    return rate
+        price, gap = closer, left
+    return _rate(price)
 
 
 def copies(rate: Column, doc_id: Column) -> Column:
@@ -143,7 +191,7 @@ def copies(rate: Column, doc_id: Column) -> Column:
 def mix(docs: DataFrame, model: DomainModel, targets: list[float] | None = None) -> DataFrame:
     """``doc_id``, ``tokens``, ``posteriors``, ``rate`` and ``copies`` of every row of ``docs``."""
     members = cut_lineage(memberships(docs, model))
-    rate = fit_rates(members, targets)
+    rate = fit_rates(members, targets, names=model.names)
     return members.withColumn("rate", rate).withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
 
 

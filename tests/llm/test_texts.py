@@ -199,6 +199,21 @@ def test_digits_and_foreign_letters_are_folded():
     assert toxicity.folded("5tup1d, ѕtυpid") == " stupid  stupid "
 
 
+def test_a_rare_domain_does_not_keep_others_from_their_targets(spark):
+    tokens = [600_000, 300_000, 100_000, 1]
+    rows = [(k, n, [float(k == j) for j in range(4)]) for k, n in enumerate(tokens)]
+    members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
+    rates = [r["rate"] for r in members.select("doc_id", mixing.fit_rates(members).alias("rate")).orderBy("doc_id").collect()]
+    got, wanted = np.array(tokens) * rates, np.array(tokens) ** 0.7
+    assert np.allclose(got / got.sum(), wanted / wanted.sum(), rtol=0.005)
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    members = spark.createDataFrame([(1, 10, [0.6, 0.4]), (2, 10, [0.5, 0.5])], "doc_id long, tokens long, posteriors array<double>")
+    with pytest.warns(UserWarning, match="b: "):
+        mixing.fit_rates(members, [0.1, 0.9], names=["a", "b"])
+
+
 def test_rates_reach_the_targets(spark, none):
     rows = [(k, 100, [0.9, 0.1] if k % 4 else [0.2, 0.8]) for k in range(400)]
     members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
