@@ -1,17 +1,17 @@
-"""Licence mentions: exact phrases, and text blocks that contain most of a licence sentence.
+"""Licence mentions: exact phrases, and passages that contain most of a licence sentence.
 
-A block is a line. A line matches a template when it holds at least a given share
-of the template's distinct words. Only few lines need that test: words are put in
-one order, the rarest in all documents first, and a line that reaches the share
-must hold one of a template's first few words in that order. The place of the
-first shared word in that order then bounds how many words can be shared at all.
+A passage is a window of words, a little longer than the template, wherever lines
+break. It matches the template when it holds at least a given share of its distinct
+words. Only few windows need that test: words are put in one order, the rarest in
+all documents first, and a window that reaches the share must hold one of a
+template's first few words in that order.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Phrases whose words must stand next to each other, with their labels.
@@ -37,7 +37,7 @@ TEMPLATES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a passage must hold.
 CONTAINMENT = 0.8
 
 _IN_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
@@ -66,14 +66,17 @@ def _any_word(words: list[str]) -> str:
 def template_matches(
     docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """Every line of ``docs`` (``doc_id``, ``text``) that holds ``containment`` of a template's words.
+    """Every passage of ``docs`` (``doc_id``, ``text``) that holds ``containment`` of a template's words.
 
-    Returns ``doc_id``, ``line`` (from 0), ``template`` (its place in the list),
-    ``label``, ``size`` (distinct words of the template) and ``share``; a line that
-    matches several templates is given once for each.
+    Returns ``doc_id``, ``first`` and ``last`` (numbers of the passage's words, from
+    0), ``template`` (its place in the list), ``label``, ``size`` (distinct words of
+    the template) and ``share``. Passages may overlap, also those of one template.
     """
     spark = docs.sparkSession
-    sets = [sorted(set("".join(c if c.isalnum() else " " for c in t.lower()).split())) for _, t in templates]
+    texts = ["".join(c if c.isalnum() else " " for c in t.lower()).split() for _, t in templates]
+    sets = [sorted(set(t)) for t in texts]
+    windows = [math.ceil(len(t) / containment) for t in texts]
+    reach = max(windows, default=1)
     vocabulary = sorted({w for s in sets for w in s})
     held = F.array_intersect(F.split(F.lower("text"), rf"{_BREAK}+"), F.lit(vocabulary))
     counts = {r["word"]: r["count"] for r in docs.select(F.explode(held).alias("word")).groupBy("word").count().collect()}
@@ -83,50 +86,103 @@ def template_matches(
     for k, ((label, _), words) in enumerate(zip(templates, sets, strict=True)):
         words = sorted(words, key=place.__getitem__)
         need = math.ceil(containment * len(words) - 1e-9)
-        rows += [(w, at, k, label, words, need) for at, w in enumerate(words[: len(words) - need + 1])]
+        rows += [(w, k, label, words, need, windows[k]) for w in words[: len(words) - need + 1]]
     prefixes = spark.createDataFrame(
-        rows, "word string, at int, template int, label string, template_words array<string>, need int"
+        rows, "word string, template int, label string, template_words array<string>, need int, window int"
     )
-    rare = _any_word(sorted({r[0] for r in rows}))
-    lines = (
-        docs.where(F.col("text").rlike(rare))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-        .where(F.col("block").rlike(rare))
-        .select("doc_id", "line", F.array_distinct(_words(F.col("block"))).alias("words"))
+    rare = sorted({r[0] for r in rows})
+
+    def around(number: Column) -> Column:
+        """A rare word's number, and the words that a window around it can reach."""
+        start = F.greatest(number - (reach - 1), F.lit(0))
+        return F.struct(
+            number.alias("number"), start.alias("start"), F.slice("words", start + 1, number - start + reach).alias("near")
+        )
+
+    numbers = F.filter(
+        F.transform("words", lambda word, k: F.when(word.isin(rare), k)), lambda number: number.isNotNull()
+    )
+    places = (
+        docs.where(F.col("text").rlike(_any_word(rare)))
+        .select("doc_id", _words(F.col("text")).alias("words"))
+        .select("doc_id", F.explode(F.transform(numbers, around)).alias("at"))
+        .select("doc_id", "at.*", F.element_at("at.near", F.col("at.number") - F.col("at.start") + 1).alias("word"))
+    )
+    at, window = F.col("number") - F.col("start"), F.col("window")
+    starts = F.sequence(F.greatest(at - window + 1, F.lit(0)), at)
+    # Of windows with equally many of the words, the last one starts with one of them.
+    best = F.array_max(
+        F.transform(
+            starts,
+            lambda k: F.struct(
+                F.size(F.array_intersect(F.slice("near", k + 1, window), "template_words")).alias("shared"), k.alias("k")
+            ),
+        )
     )
-    shared = F.size(F.array_intersect("words", "template_words"))
     return (
-        lines.withColumn("word", F.explode("words"))
-        .join(F.broadcast(prefixes), "word")
-        .where((F.size("words") >= F.col("need")) & (F.size("template_words") - F.col("at") >= F.col("need")))
-        .where(shared >= F.col("need"))
+        places.join(F.broadcast(prefixes), "word")
+        .where(F.size(F.array_intersect("near", "template_words")) >= F.col("need"))
+        .withColumn("best", best)
+        .where(F.col("best.shared") >= F.col("need"))
+        .withColumn("passage", F.slice("near", F.col("best.k") + 1, window))
+        .withColumn("ends", F.transform("passage", lambda w, k: F.when(F.array_contains("template_words", w), k)))
         .select(
             "doc_id",
-            "line",
+            (F.col("start") + F.col("best.k")).alias("first"),
+            (F.col("start") + F.col("best.k") + F.array_max("ends")).alias("last"),
             "template",
             "label",
             F.size("template_words").alias("size"),
-            (shared / F.size("template_words")).alias("share"),
+            (F.col("best.shared") / F.size("template_words")).alias("share"),
         )
         .distinct()
     )
 
 
+def best_matches(matches: DataFrame) -> DataFrame:
+    """``doc_id``, ``share`` and ``label`` of all matches but those with most of their words in a better one.
+
+    Better is the larger share, then the template with more words. Only matches
+    that overlap, directly or through others, are compared.
+    """
+    by_place = Window.partitionBy("doc_id").orderBy("first", "last", "template")
+    before = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.struct(
+        (-F.col("share")).alias("share"), (-F.col("size")).alias("size"), "template", "first", "last", "label"
+    )
+
+    def covered(match: Column, better: Column) -> Column:
+        common = F.least(match["last"], better["last"]) - F.greatest(match["first"], better["first"]) + 1
+        return common * 2 > match["last"] - match["first"] + 1
+
+    def keep(kept: Column, match: Column) -> Column:
+        return F.when(F.exists(kept, lambda better: covered(match, better)), kept).otherwise(
+            F.concat(kept, F.array(match))
+        )
+
+    ranked = F.array_sort(F.collect_list(rank))
+    return (
+        matches.withColumn("new", F.coalesce((F.col("first") > before).cast("int"), F.lit(1)))
+        .withColumn("cluster", F.sum("new").over(by_place))
+        .groupBy("doc_id", "cluster")
+        .agg(ranked.alias("ranked"))
+        .select("doc_id", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 0), keep)).alias("match"))
+        .select("doc_id", (-F.col("match.share")).alias("share"), "match.label")
+    )
+
+
 def licence_scan(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` with its words, licence phrases and labels.
 
     ``n_base`` counts the places of all phrases, ``first_word`` and ``last_word``
     are the number of the word at which the first and the last of them start.
-    ``labels`` adds the best matching template of each line, of equally good ones the one with most words. ``score`` is 1 where
-    a phrase stands, else the best share of a template's words, else 0. Null
+    ``labels`` adds those of all matching templates, but of those that match the
+    same words only the best. ``score`` is 1 where a phrase stands, else the best share of a template's words, else 0. Null
     texts count as empty.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    best = F.max("share").alias("share"), F.max_by("label", F.struct("share", "size", -F.col("template"))).alias("label")
     found = (
-        template_matches(docs)
-        .groupBy("doc_id", "line")
-        .agg(*best)
+        best_matches(template_matches(docs))
         .groupBy("doc_id")
         .agg(F.max("share").alias("share"), F.collect_set("label").alias("found"))
     )

@@ -158,6 +158,21 @@ def test_licence_phrases_match_a_word_scan(spark, odd):
     assert licences.licence_scan(odd).where("n_base > 0 or score > 0").count() == 0
 
 
+def test_licence_sentences_are_found_across_and_within_lines(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License"
+    texts = [
+        f"/* {bsd} provided that the following conditions are met */",
+        f"{bsd} {mpl}".replace("\n *", ""),
+        "Released under the Apache License, Version 2.0",
+        "word " * 5_000 + bsd + " word" * 5_000 + mpl,
+        "Released by the city. " + "word " * 50 + "under the MIT roof",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _rows(licences.licence_scan(docs), "labels")
+    assert [found[k][0] for k in range(5)] == ["bsd", "bsd,mpl", "apache", "bsd,mpl", ""]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     hubs = [(k, k % 7 if k < 70 else 100 if k < 200 else None) for k in range(400)]
     docs = spark.createDataFrame(hubs, "row long, hub long")
