@@ -1,8 +1,9 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Every document starts in a shard drawn from its id. In each round, linked
-documents move towards the shard where most of their neighbours are, as long as
-that shard has room; a group too large for one shard fills the next. Documents
+Linked documents start next to each other, in shards of equal numbers. In each
+round, they move towards the shard where most of their neighbours are, as long as
+that shard has room or as many want to leave it for theirs; a group too large for
+one shard fills the next. Documents
 without links cost nothing wherever they are, so they fill the shards up in the
 end, and the numbers of documents differ by one at most.
 """
@@ -44,49 +45,77 @@ def propagate(links: DataFrame, capacity: list[int], rounds: int | None = None)
     ``links`` holds ``row`` (unique id), ``hub`` (what a document shares with its
     neighbours; it may have several) and ``shard`` (where it starts). ``capacity``
     says how many documents each shard takes. By default there are enough rounds
-    for one group to fill all shards.
+    for one group to fill all shards. Full shards trade equal numbers.
     """
-    shards = len(capacity)
+    shards, idle = len(capacity), 0
     links = cut_lineage(links)
     for turn in range(rounds or 2 * shards + 2):
         held = links.select("row", "shard").distinct().groupBy("shard").count()
         held = {r["shard"]: r["count"] for r in held.collect()}
         room = [max(0, c - held.get(s, 0)) for s, c in enumerate(capacity)]
         full = [s for s in range(shards) if held.get(s, 0) >= 0.98 * capacity[s]]
-        if len(full) == shards:
-            break
         members = links.groupBy("hub", "shard").count()
-        tie = F.xxhash64("hub", "shard")
+        # Groups with as many members here as there decide anew in each round, so trades come up both ways.
+        choice = F.struct("count", F.xxhash64(F.lit(turn), "hub", "shard").alias("tie"), "shard")
+        large = F.col("size") > min(capacity) / 8
         wanted = (
             members.groupBy("hub")
             .agg(
-                F.max(F.when(~F.col("shard").isin(full), F.struct("count", tie.alias("tie"), "shard"))).alias("best"),
+                F.max(choice).alias("first"),
+                F.max(F.when(~F.col("shard").isin(full), choice)).alias("open"),
                 F.sum("count").alias("size"),
             )
+            .withColumn("best", F.when(large, F.col("open")).otherwise(F.col("first")))
             .select("hub", F.col("best.shard").alias("to"), F.col("best.count").alias("weight"), "size")
         )
         wishes = links.join(cut_lineage(wanted), "hub")
         wishes = wishes.groupBy("row", "shard").agg(
             F.max(F.struct("weight", "to", "size", "hub")).alias("wish")
         ).select("row", "shard", "wish.to", "wish.size", "wish.hub")
-        moving = cut_lineage(wishes.where((F.col("to") != F.col("shard")) & ~F.col("shard").isin(full)))
-        asked = {r["to"]: r["count"] for r in moving.groupBy("to").count().collect()}
-        if not asked:
+        moving = cut_lineage(wishes.where((F.col("to") != F.col("shard")) & ~(large & F.col("shard").isin(full))))
+        flow = {(r["shard"], r["to"]): r["count"] for r in moving.groupBy("shard", "to").count().collect()}
+        if not flow:
             break
-        # What leaves a shard makes room for others, too, so groups that only trade places all move.
-        left = {r["shard"]: r["count"] for r in moving.groupBy("shard").count().collect()}
-        share = [min(1.0, (room[s] + left.get(s, 0)) / asked[s]) if s in asked else 1.0 for s in range(shards)]
-        together = F.when(F.col("size") > min(capacity) / 8, F.xxhash64(F.lit(turn), "row")).otherwise(
-            F.xxhash64(F.lit(turn), "hub")
-        )
+        # Two shards trade as many as want to go both ways; the others share the room that is left.
+        over = {(s, t): n - min(n, flow.get((t, s), 0)) for (s, t), n in flow.items()}
+        asked = [sum(n for (_, t), n in over.items() if t == shard) for shard in range(shards)]
+        share = [0.0] * shards**2
+        for (s, t), n in flow.items():
+            share[s * shards + t] = (n - over[s, t] + over[s, t] * min(1.0, room[t] / max(asked[t], 1))) / n
+        idle = 0 if any(share) else idle + 1
+        if idle == 2:
+            break
+        together = F.when(large, F.xxhash64(F.lit(turn), "row")).otherwise(F.xxhash64(F.lit(turn), "hub"))
         drawn = F.pmod(together, F.lit(1 << 20)) / float(1 << 20)
-        moved = moving.where(drawn < F.element_at(F.lit(share), F.col("to") + 1)).select("row", "to")
+        allowed = F.element_at(F.lit(share), F.col("shard") * shards + F.col("to") + 1)
+        moved = moving.where(drawn < allowed).select("row", "to")
         links = cut_lineage(
             links.join(moved, "row", "left").select("row", "hub", F.coalesce("to", "shard").alias("shard"))
         )
     return links.select("row", "shard").distinct()
 
 
+def _side_by_side(hubs: DataFrame, shards: int, buckets: int) -> DataFrame:
+    """``hubs`` with a ``shard`` to start in: groups stand in a row that is cut into equal parts.
+
+    Only groups are numbered, not their rows, so a large one is no more work. A
+    row with several hubs stands with the smallest.
+    """
+    homes = cut_lineage(hubs.groupBy("row").agg(F.min("hub").alias("home")))
+    groups = homes.groupBy("home").count().withColumn("bucket", F.pmod(F.xxhash64("home"), F.lit(buckets)))
+    groups = cut_lineage(groups)
+    sizes = groups.groupBy("bucket").agg(F.sum("count").alias("held"), F.lit(0).alias("all"))
+    before = Window.partitionBy("all").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("bucket", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("bucket").orderBy("home").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("start") + F.coalesce(F.sum("count").over(inside), F.lit(0))
+    placed = groups.join(starts, "bucket").select("home", "count", first.alias("first"))
+    total = groups.agg(F.sum("count")).first()[0] or 1
+    drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / float(1 << 30)
+    shard = F.floor((F.col("first") + F.floor(drawn * F.col("count"))) * shards / total).cast("int")
+    return hubs.join(homes.join(placed, "home").select("row", shard.alias("shard")), "row")
+
+
 def balanced_shards(docs: DataFrame, hubs: DataFrame, shards: int) -> DataFrame:
     """``row``, ``shard`` and ``slot`` of every row of ``docs``; shard sizes differ by one at most.
 
@@ -96,8 +125,7 @@ def balanced_shards(docs: DataFrame, hubs: DataFrame, shards: int) -> DataFrame:
     total = docs.count()
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     buckets = total // BUCKET_ROWS // shards + 1
-    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    placed = propagate(hubs.select("row", "hub", start.alias("shard")), capacity)
+    placed = propagate(_side_by_side(hubs.select("row", "hub"), shards, buckets * shards), capacity)
     ranked = cut_lineage(_numbered(placed, "shard", F.xxhash64("row"), buckets))
     fits = F.col("number") < F.element_at(F.lit(capacity), F.col("shard") + 1)
     settled = ranked.where(fits).select("row", "shard", F.col("number").alias("slot"))

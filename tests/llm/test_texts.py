@@ -186,6 +186,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(sorted(held[100])[-3:]) >= 0.8 * 130  # a group of 130 needs three shards of 50
 
 
+def test_groups_stay_together_when_all_rows_are_linked(spark):
+    docs = spark.createDataFrame([(k, k // 4) for k in range(800)], "row long, hub long")
+    placed = shards.balanced_shards(docs.select("row"), docs, 8).join(docs, "row")
+    assert [r["count"] for r in placed.groupBy("shard").count().collect()] == [100] * 8
+    assert placed.select("hub", "shard").distinct().count() <= 200 + 8
+
+
+def test_full_shards_trade_rows(spark):
+    links = spark.createDataFrame([(k, k // 2, k * 7 % 11 % 4) for k in range(880)], "row long, hub long, shard int")
+    held = [r["count"] for r in links.groupBy("shard").count().orderBy("shard").collect()]
+    cut = links.select("hub", "shard").distinct().count() - 440
+    moved = shards.propagate(links, held).join(links.select("row", "hub"), "row")
+    assert moved.select("hub", "shard").distinct().count() - 440 < cut / 4
+
+
 def test_classifiers_on_held_out_documents(spark):
     data = sf_dir("sf0.1")
     labels = spark.read.parquet(f"{data}/labels.parquet")
