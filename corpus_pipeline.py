@@ -36,9 +36,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix uses them: some not at all, some more than once."""
-    uses = mixing.mix(docs, mixing.fit_domains(docs, "lang")).groupBy("doc_id").agg(F.max("copies").alias("uses"))
-    repeated = docs.join(uses.where("uses > 0"), "doc_id")
+    """Documents as often as the mix uses them: some not at all, some more than once.
+
+    A document without an id is known by the hash of its text.
+    """
+    keyed = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    texts = keyed.select(F.col("key").alias("doc_id"), "text", "lang")
+    mixed = mixing.mix(texts, mixing.fit_domains(texts, "lang"))
+    uses = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("uses"))
+    repeated = keyed.join(uses.where("uses > 0"), "key")
     return repeated.withColumn("use", F.explode(F.sequence(F.lit(1), "uses"))).select(docs.columns)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamfold.llm import exact, jaccard, language, licences, mixing, quality, shards, tokens, toxicity
 
 from ..conftest import sf_dir
@@ -244,6 +245,13 @@ def test_targets_out_of_reach_are_reported(spark):
         mixing.fit_rates(members, [0.1, 0.9], names=["a", "b"])
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    rows = [(k if k % 2 else None, f"text number {k}", "en") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = corpus_pipeline.mix_languages(spark, docs, "")
+    assert sorted(r["text"] for r in mixed.collect()) == sorted(r[1] for r in rows)
+
+
 def test_rates_reach_the_targets(spark, none):
     rows = [(k, 100, [0.9, 0.1] if k % 4 else [0.2, 0.8]) for k in range(400)]
     members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
