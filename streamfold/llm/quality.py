@@ -84,7 +84,10 @@ def fit_quality(
     max_chars: int = 20_000,
     dictionary_bytes: int = 32_768,
 ) -> QualityModel:
-    """Fit on at most ``per_class`` labelled texts of each class.
+    """Calibrate on at most ``per_class`` labelled texts of each class.
+
+    The dictionaries hold pieces of 300 bytes from as many of these texts as fit into
+    ``dictionary_bytes``, by default about 109 of each class, chosen by the hash of the id.
 
     With no text of one class, every score is the share of the good class (0.5
     without any label).

@@ -21,7 +21,8 @@ def labelled_texts(
     """Up to ``per_class`` distinct texts of each class 0 and 1, and the classes' shares in ``labels``.
 
     The rows with the smallest hash of ``doc_id`` are taken, so the choice is
-    the same in every run. Texts are cut to ``max_chars`` for fitting only.
+    the same in every run, and texts come in the order of that hash, so the first
+    ones are a fair choice, too. Texts are cut to ``max_chars`` for fitting only.
     Null labels, null texts and ids without a document take no part.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
@@ -35,11 +36,11 @@ def labelled_texts(
         docs.where(F.col("text").isNotNull())
         .select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", F.substring("text", 1, max_chars).alias("text"))
+        .select(order.alias("order"), "doc_id", "label", F.substring("text", 1, max_chars).alias("text"))
         .collect()
     )
     texts: dict[int, dict[str, None]] = defaultdict(dict)
-    for row in sorted(rows, key=lambda r: r["doc_id"]):
+    for row in sorted(rows, key=lambda r: (r["order"], r["doc_id"])):
         texts[row["label"]][row["text"]] = None
     total = sum(counts.values()) or 1
     return {c: list(texts[c]) for c in (0, 1)}, {c: counts.get(c, 0) / total for c in (0, 1)}

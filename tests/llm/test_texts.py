@@ -216,6 +216,14 @@ def test_classifiers_on_held_out_documents(spark):
     assert told.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_quality_dictionaries_hold_texts_from_all_ids(spark):
+    docs = spark.createDataFrame([(k, f"{k:04d} " * 200) for k in range(1000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    for words in quality.fit_quality(docs, labels).dictionaries[:2]:
+        held = {int(w) for w in words.split() if len(w) == 4}
+        assert min(held) < 200 and max(held) > 800
+
+
 def test_classifiers_without_labels(odd, none):
     labels = none.select("doc_id", F.col("kept").alias("quality"), F.col("kept").alias("toxic"))
     scored = quality.score_quality(odd, quality.fit_quality(odd, labels))
