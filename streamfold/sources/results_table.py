@@ -28,6 +28,16 @@ class AppendOnlyResults:
         self.base_paths = list(base_paths)
         self.append_dir = append_dir.rstrip("/")
 
+    def create_table(self, name: str) -> str:
+        """Create the namespace and the table ``name`` if absent, and make it show all rows, also later ones."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
+        if self._appended() is None:
+            none = self.spark.createDataFrame([], RESULTS_DDL)
+            none.write.mode("overwrite").parquet(f"{self.append_dir}/append=none")
+        parts = [f"SELECT {', '.join(RESULT_COLUMNS)} FROM parquet.`{p}`" for p in [*self.base_paths, self.append_dir]]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+        return name
+
     def _appended(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(f"{RESULTS_DDL}, append STRING").parquet(self.append_dir)

@@ -27,15 +27,22 @@ from ..sources.topics import landed_table_glob, publish_to_folder, stream_topic
 from ..functions.payloads import encode_json
 from .ingest import USERS_TOPIC_NAME, UserIngestJob, stream_responses
 from .live import drain_then_flush, processing_time_means, watermarked_means
+from .progress import TopicReader
 from .runner import start_continuous, start_writer
 from .sinks import read_batches, write_batch
-from .users import UserStoreJob, ensure_users_table
+from .users import UserStoreJob
 from .weather import WeatherWindowJob
 
+#: Catalog names of the users table and of the results table.
+USERS_TABLE_NAME = "spark_streams.users"
+RESULTS_TABLE_NAME = "spark_streams.weather"
+
 
 def results_table(spark: SparkSession, data_dir: str, work_dir: str) -> AppendOnlyResults:
     """The stored results table of ``data_dir`` with appends kept under ``work_dir``."""
-    return AppendOnlyResults(spark, [table_path(data_dir, RESULTS_TABLE)], f"{work_dir}/results")
+    table = AppendOnlyResults(spark, [table_path(data_dir, RESULTS_TABLE)], f"{work_dir}/results")
+    table.create_table(RESULTS_TABLE_NAME)
+    return table
 
 
 def _weather_run(spark: SparkSession, data_dir: str, job_name: str, **job_args) -> WeatherWindowJob:
@@ -55,7 +62,7 @@ def weather_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _weather_run(spark, data_dir, "weather_results_append")
     table = results_table(spark, data_dir, job.work_dir)
     job.finalize(table)
-    return table.read()
+    return spark.table(RESULTS_TABLE_NAME)
 
 
 def readings_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +92,14 @@ def _user_store_run(spark: SparkSession, data_dir: str, job_name: str) -> UserSt
     job = UserStoreJob(
         spark, new_run_dir(spark, job_name), base=read_table(spark, data_dir, USERS_TABLE)
     )
-    ensure_users_table(spark, "spark_streams", "users", job.path("snapshot"))
+    job.create_table(USERS_TABLE_NAME)
     job.run(stream_topic(spark, landed_table_glob(data_dir, USERS_TOPIC)))
     return job
 
 
 def user_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the users topic into the keyed users table (on top of user_profiles)."""
-    return _user_store_run(spark, data_dir, "user_store_stream").table()
+    """Stream the users topic into the keyed users table (on top of user_profiles), and read it by name."""
+    return spark.table(_user_store_run(spark, data_dir, "user_store_stream").name)
 
 
 def user_messages_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,28 +132,11 @@ def users_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- topics ----------------------------------------------------------------
 
 
-def read_topic_once(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
-    """Stream a landed topic from its earliest file into a table, one row per position.
-
-    The file sink commits each micro-batch atomically with the checkpoint,
-    so a restart neither loses nor repeats a message.
-    """
-    out = f"{work_dir}/messages"
-    stream = stream_topic(spark, source).dropDuplicates(POSITION)
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-    )
-    start_writer(writer, stream, path=out).awaitTermination()
-    return spark.read.parquet(out)
-
-
 def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather topic read as a stream from the earliest offset, each message once."""
-    work = new_run_dir(spark, "topic_read")
-    messages = read_topic_once(spark, landed_table_glob(data_dir, WEATHER_TOPIC), work)
-    return messages.select(*POSITION, "key", "value", "timestamp")
+    reader = TopicReader(spark, new_run_dir(spark, "topic_read"))
+    reader.run(stream_topic(spark, landed_table_glob(data_dir, WEATHER_TOPIC)))
+    return reader.messages().select(*POSITION, "key", "value", "timestamp")
 
 
 # -- continuous modes ------------------------------------------------------

@@ -99,9 +99,10 @@ def drain_then_flush(
     """Wait until the file input is drained, keep running ``flush_seconds`` more, then stop.
 
     The input counts as drained after ``idle_batches`` consecutive
-    micro-batches that read no file rows (heartbeats do not count). If that
-    takes longer than ``timeout_seconds``, the query is stopped and an error
-    raised, so partial output is never taken for the whole.
+    micro-batches that read no file rows (heartbeats do not count), and an input
+    that has given no row at all after three times as many. If that takes longer
+    than ``timeout_seconds``, the query is stopped and an error raised, so partial
+    output is never taken for the whole.
     """
     deadline = time.monotonic() + timeout_seconds if timeout_seconds else float("inf")
     seen_input = False
@@ -117,7 +118,8 @@ def drain_then_flush(
             for p in progress
         ]
         seen_input = seen_input or any(file_rows)
-        if seen_input and len(file_rows) >= idle_batches and not any(file_rows[-idle_batches:]):
+        idle = idle_batches if seen_input else 3 * idle_batches
+        if len(file_rows) >= idle and not any(file_rows[-idle:]):
             break
         time.sleep(poll_seconds)
     time.sleep(flush_seconds)

@@ -25,6 +25,7 @@ from ..functions.timecols import utc_day
 from ..operators.averages import window_bounds, with_mean
 from ..schemas import PARTIALS_DDL, POSITION
 from ..sources.results_table import AppendOnlyResults
+from .progress import ReadProgress
 from .runner import run_until_drained
 from .sinks import console_sink, fan_out, print_rows, read_batches, write_batch
 
@@ -36,6 +37,10 @@ QUARANTINE_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, "
     "reason STRING, batch_id BIGINT"
 )
+RESULT_ROWS_DDL = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, city STRING, "
+    "reading_count BIGINT, average_temperature DOUBLE, id BIGINT"
+)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -58,11 +63,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_batch(batch: DataFrame) -> DataFrame:
-    """Strict decode of a micro-batch of envelope rows, one row per position."""
-    return decode_messages(batch).distinct()
-
-
 def batch_states(accepted: DataFrame, window_seconds: int) -> DataFrame:
     """Partial state per (window, city) of one micro-batch's accepted readings."""
     windowed = accepted.select(*window_bounds(F.col("timestamp"), window_seconds), "city", "temperature")
@@ -76,8 +76,12 @@ class WeatherWindowJob:
 
     Layout: ``checkpoint/`` (query progress), ``partials/`` (per-batch
     window states), ``readings/`` (accepted readings, by batch and day),
-    ``quarantine/`` (rejected messages), ``refused/`` (results breaking
-    table constraints), ``finalized/`` (the highest batch already merged).
+    ``quarantine/`` (rejected messages), ``progress/`` (offset ranges read),
+    ``refused/`` (results breaking table constraints), ``planned/`` and
+    ``finalized/`` (the highest batch whose append was begun, and ended).
+
+    A landing folder may deliver a message again in a later batch; it counts
+    once. A broker never does, and ``dedupe_across_batches=False`` saves the look.
     """
 
     def __init__(
@@ -97,6 +101,7 @@ class WeatherWindowJob:
         self.print_results = print_results
         self.keep_readings = keep_readings
         self.dedupe_across_batches = dedupe_across_batches
+        self.progress = ReadProgress(spark, self.path("progress"))
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -104,7 +109,10 @@ class WeatherWindowJob:
     # -- per micro-batch -------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of decoded rows (see :meth:`prepare`)."""
-        decoded = batch.distinct().persist()
+        again = self.dedupe_across_batches
+        marked = self.progress.mark(batch, batch_id) if again else batch.distinct().withColumn("fresh", F.lit(True))
+        marked = marked.persist()
+        decoded = marked.where("fresh").drop("fresh")
         try:
             rejected = decoded.where(F.col("reason").isNotNull()).select(
                 *POSITION, "timestamp", "value", "reason"
@@ -122,8 +130,10 @@ class WeatherWindowJob:
                 )
             states = batch_states(accepted, self.window_seconds)
             fan_out(self._show_means, self._write_states)(states, batch_id)
+            if again:
+                self.progress.note(marked, batch_id)
         finally:
-            decoded.unpersist()
+            marked.unpersist()
 
     def _show_means(self, states: DataFrame, batch_id: int) -> None:
         if self.print_batches:
@@ -137,17 +147,8 @@ class WeatherWindowJob:
 
     # -- runs ------------------------------------------------------------
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream as the job consumes it: decoded, then one row per position.
-
-        Decoding is a narrow step before any shuffle. A landing folder may
-        hold a message twice (a file landed again), and the copies can fall
-        into different micro-batches; a stateful ``dropDuplicates`` on the
-        topic position keeps the first. A broker source never repeats a
-        position, and there the state can be saved with
-        ``dedupe_across_batches=False``.
-        """
-        decoded = decode_messages(stream)
-        return decoded.dropDuplicates(POSITION) if self.dedupe_across_batches else decoded
+        """The stream as the job consumes it: decoded, a narrow step before any shuffle."""
+        return decode_messages(stream)
 
     def run(self, stream: DataFrame) -> list[int]:
         """Drain the stream's available input; returns the batch ids processed."""
@@ -205,18 +206,22 @@ class WeatherWindowJob:
         Returns the rows written: window_start, window_end, city,
         reading_count, average_temperature, id. Refused rows go to
         ``refused/``. Safe to stop and repeat: the last batch to cover is
-        noted in ``planned/`` before anything is appended, and a run that finds
-        such a note without its end finishes exactly that append first.
+        noted in ``planned/`` before anything is appended. A run that finds
+        such a note without its end finishes exactly that append first, and
+        then goes on with the batches that came after it.
         """
+        written = self.spark.createDataFrame([], RESULT_ROWS_DDL)
         after, planned = self._marked("finalized"), self._marked("planned")
-        last = planned if planned > after else self.partial_states().agg(F.max("batch_id")).first()[0]
-        if last is None or int(last) <= after:
-            return self.spark.createDataFrame(
-                [],
-                "window_start TIMESTAMP, window_end TIMESTAMP, city STRING, "
-                "reading_count BIGINT, average_temperature DOUBLE, id BIGINT",
-            )
-        last = int(last)
+        if planned > after:
+            written = written.union(self._append_through(results, after, planned))
+            after = planned
+        newest = self.partial_states().agg(F.max("batch_id")).first()[0]
+        if newest is not None and int(newest) > after:
+            written = written.union(self._append_through(results, after, int(newest)))
+        return written
+
+    def _append_through(self, results: AppendOnlyResults, after: int, last: int) -> DataFrame:
+        """Append the means of the windows that batches after ``after`` up to ``last`` touched."""
         marker = self.spark.createDataFrame([(last,)], "through BIGINT")
         write_batch(marker, self.path("planned"), last)
         merged = self.merged(after_batch=after, through=last)

@@ -220,3 +220,55 @@ def test_wall_clock_windows_flush_after_input_stops(spark, scratch_dir):
         n, s = totals.get(r.city, (0, 0.0))
         totals[r.city] = (n + r.reading_count, s + r.average_temperature * r.reading_count)
     assert totals == {"A": (2, 30.0), "B": (1, 5.0)}
+
+
+def test_named_users_table_always_shows_the_current_rows(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    base = spark.createDataFrame([tuple(["u9"] + ["keep"] * 11)], ", ".join(f"{c} string" for c in USER_FIELDS))
+    job = UserStoreJob(spark, os.path.join(scratch_dir, "job"), base=base)
+    name = job.create_table("named_users_test.users")
+    assert [r.id for r in spark.table(name).collect()] == ["u9"]
+    # Made-up user messages; the first one is landed again with the second.
+    first = (user("u1", "a@x"), "users", 0, 0, ts(0, 0))
+    land(spark, [first], f"{landing}/b1")
+    job.run(stream_topic(spark, landing))
+    assert {r.id: r.email for r in spark.table(name).collect()} == {"u1": "a@x", "u9": "keep"}
+    land(spark, [first, (user("u1", "b@x", None), "users", 1, 0, ts(0, 2))], f"{landing}/b2")
+    job.run(stream_topic(spark, landing))
+    assert job.writes().count() == 2
+    for _ in range(2):  # before and after the log is folded into a new snapshot
+        rows = sorted(map(tuple, spark.table(name).collect()), key=str)
+        assert rows == sorted(map(tuple, job.table().collect()), key=str)
+        assert spark.table(name).columns == USER_FIELDS
+        assert {r[0]: (r[6], r[10]) for r in rows} == {"u1": ("b@x", None), "u9": ("keep", "keep")}
+        job.compact()
+    # Another job over the same folder continues the same table.
+    land(spark, [(user("u2", "c@x"), "users", 1, 1, ts(0, 3))], f"{landing}/b3")
+    later = UserStoreJob(spark, os.path.join(scratch_dir, "job"))
+    later.create_table(name)
+    later.run(stream_topic(spark, landing))
+    assert {r.id for r in spark.table(name).collect()} == {"u1", "u2", "u9"}
+
+
+def test_results_table_by_name_and_a_stop_inside_an_append(spark, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    job = WeatherWindowJob(spark, os.path.join(scratch_dir, "job"))
+    table = AppendOnlyResults(spark, [], os.path.join(scratch_dir, "results"))
+    name = table.create_table("named_results_test.weather")
+    assert spark.table(name).count() == 0
+    land(spark, BATCH_1[:1], f"{landing}/b1")
+    job.run(stream_topic(spark, landing))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "append", lambda rows, tag: 1 / 0)  # the stop comes after the append was planned
+        try:
+            job.finalize(table)
+        except ZeroDivisionError:
+            pass
+    # Made-up readings: a new city, and the first message landed again.
+    land(spark, [BATCH_1[0], (reading("B", 7.0), "weather", 0, 3, ts(3, 10))], f"{landing}/b2")
+    job.run(stream_topic(spark, landing))
+    written = job.finalize(table)
+    assert sorted((r.city, r.reading_count) for r in written.collect()) == [("A", 1), ("B", 1)]
+    stored = spark.table(name).collect()
+    assert sorted((r.id, r.city, r.average_temperature) for r in stored) == [(1, "A", 10.0), (2, "B", 7.0)]
+    assert job.finalize(table).count() == 0
