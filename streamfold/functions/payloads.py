@@ -8,13 +8,13 @@ from a missing name, and an object from a string that looks like one.
 
 Three decoders are offered:
 
-* :func:`strict_reading` binds a weather payload to ``(city, temperature)``
+* :func:`with_strict_reading` binds a weather payload to ``(city, temperature)``
   the way a strict object mapper does: unknown names, malformed JSON and
   mistyped values are rejected with a reason, and a missing, null or empty
   temperature defaults to ``0.0``.
-* :func:`lenient_reading` is plain schema-on-read: whatever does not fit
+* :func:`with_lenient_reading` is plain schema-on-read: whatever does not fit
   becomes NULL and no row is rejected.
-* :func:`user_record` decodes the 12 text fields of a user message.
+* :func:`with_user_record` decodes the 12 text fields of a user message.
 """
 
 from __future__ import annotations
@@ -29,28 +29,19 @@ from .staging import decide_once, derive_once, parse_once, run_steps
 # cannot parse as one JSON object.
 _MALFORMED = "__malformed_payload"
 
-# Standard JSON only: double-quoted names, no comments, no trailing commas.
-# Non-finite numbers are admitted so that they can be rejected as values
-# rather than as JSON.
+# Standard JSON only: double-quoted names, no comments, no trailing commas, no NaN.
 _STRICT = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _MALFORMED,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 # Spark's defaults, which also accept single-quoted names.
 _LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
-# User records: standard JSON, non-finite numbers refused.
-_USER = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MALFORMED,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
-# Non-finite number tokens that a JSON parser may be told to admit.
-_NONFINITE_TOKEN = r"([:\[,]\s*)[-+]?(NaN|Infinity|INF)\b"
 # A number written inside a JSON string, such as "21.5" or "-3e2".
 _NUMERIC_TEXT = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+# How a number with a point or an exponent comes out of the JSON parser.
+_SHORTENED_NUMBER = r"^-?\d+\.\d+(E-?\d+)?$"
 # JSON insignificant white space.
 _JSON_BLANKS = " \t\r\n"
 
@@ -75,35 +66,20 @@ def _variant_fields(text: Column, names: list[str], options: dict) -> Column:
     return F.from_json(text, schema, options)
 
 
-def json_kind(v: Column) -> Column:
-    """JSON type of a variant field: missing, null, string, number, boolean, object or array."""
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
-
-
 def variant_text(v: Column) -> Column:
     """Text of a scalar variant: a string as is, a number in decimal form."""
     return F.variant_get(v, "$", "string")
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level names of a JSON object, repeats included; NULL if not an object.
+def number_as_written(value: Column, name: str, parsed: Column) -> Column:
+    """The number under a top-level ``name`` as the payload writes it, such as ``7.50`` or ``1e3``.
 
-    Non-finite number tokens are neutralised first so that a payload the
-    decoder admits (``{"t": NaN}``) still lists its names.
+    Parsers give ``7.5`` and ``1000.0``. The last number that follows the name in the
+    payload counts if it equals ``parsed``; otherwise ``parsed`` is kept.
     """
-    return F.coalesce(
-        F.json_object_keys(text),
-        F.json_object_keys(F.regexp_replace(text, _NONFINITE_TOKEN, "$1 0")),
-    )
+    written = F.regexp_extract_all(payload_text(value), F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?\d[0-9.eE+-]*)'), F.lit(1))
+    last = F.try_element_at(written, F.lit(-1))
+    return F.when(last.try_cast("double") == parsed.try_cast("double"), last).otherwise(parsed)
 
 
 def _is_parsed_object(parsed: Column, keys: Column) -> Column:
@@ -124,7 +100,7 @@ def _field_leaves(v: Column, prefix: str) -> list[Column]:
 
 
 def _kind(leaves: Column, prefix: str) -> Column:
-    """JSON type of a field from its materialized leaves (see :func:`json_kind`)."""
+    """JSON type of a field from its materialized leaves (missing, null, string, number, boolean, object or array)."""
     t = leaves[f"{prefix}_type"]
     return (
         F.when(t.isNull(), F.lit("missing"))
@@ -142,17 +118,17 @@ def _raw_reading_parse(value: Column, strict: bool) -> Column:
     return F.struct(
         F.is_valid_utf8(text).alias("utf8"),
         _variant_fields(text, READING_FIELDS, _STRICT if strict else _LENIENT).alias("fields"),
-        (object_keys(text) if strict else F.lit(None).cast("array<string>")).alias("keys"),
+        (F.json_object_keys(text) if strict else F.lit(None).cast("array<string>")).alias("keys"),
     )
 
 
-def _reading_leaves(p: Column, strict: bool) -> Column:
+def _reading_leaves(p: Column, strict: bool, known: list[str] = READING_FIELDS) -> Column:
     """Leaves of a raw reading parse ``p``: flags, and type, null flag and text per field."""
     fields = p["fields"]
     is_object = fields.isNotNull() & fields[_MALFORMED].isNull()
     if strict:
         is_object = is_object & p["keys"].isNotNull()
-    unknown = F.size(F.array_except(p["keys"], F.array(*[F.lit(n) for n in READING_FIELDS]))) > 0
+    unknown = F.size(F.array_except(p["keys"], F.array(*[F.lit(n) for n in known]))) > 0
     return F.struct(
         p["utf8"].alias("utf8"),
         is_object.alias("is_object"),
@@ -162,21 +138,15 @@ def _reading_leaves(p: Column, strict: bool) -> Column:
     )
 
 
-def reading_parse(value: Column, strict: bool = True) -> Column:
-    """Parse a weather payload once and extract every leaf the decoders read.
+def with_reading_leaves(df: DataFrame, value: str, strict: bool, known: list[str] = READING_FIELDS) -> DataFrame:
+    """Add ``_parse``, every leaf that the decoders read, parsing the payload once.
 
-    Returns a struct: ``utf8``, ``is_object`` (one JSON object under the
-    chosen rules), ``unknown`` (a name other than city and temperature;
-    strict only), and for ``city`` and ``temperature`` their variant type
-    text, JSON-null flag and text.
+    These are ``utf8``, ``is_object`` (one JSON object under the chosen rules),
+    ``unknown`` (a name outside ``known``; strict only), and for ``city`` and
+    ``temperature`` their variant type text, JSON-null flag and text.
     """
-    return derive_once(_raw_reading_parse(value, strict), lambda p: _reading_leaves(p, strict))
-
-
-def with_reading_leaves(df: DataFrame, value: str, strict: bool) -> DataFrame:
-    """Add ``_parse``, the leaves of :func:`reading_parse`, parsing the payload once."""
     raw = parse_once(df, _raw_reading_parse(F.col(value), strict), "_raw")
-    return raw.withColumn("_parse", _reading_leaves(F.col("_raw"), strict)).drop("_raw")
+    return raw.withColumn("_parse", _reading_leaves(F.col("_raw"), strict, known)).drop("_raw")
 
 
 def _strict_steps(p: Column, value: Column) -> list[dict[str, Column]]:
@@ -186,7 +156,9 @@ def _strict_steps(p: Column, value: Column) -> list[dict[str, Column]]:
     return [
         {"_ck": _kind(p, "city"), "_tk": _kind(p, "temp")},
         {
-            "_city": F.when(c("_ck").isin("string", "number", "boolean"), p["city_text"]),
+            "_city": F.when(c("_ck") == "number", number_as_written(value, "city", p["city_text"])).when(
+                c("_ck").isin("string", "boolean"), p["city_text"]
+            ),
             "_defaulted": c("_tk").isin("missing", "null") | ((c("_tk") == "string") & (temp_text == "")),
             "_numeric": F.when(c("_tk") == "number", temp_text).when(
                 (c("_tk") == "string") & temp_text.rlike(_NUMERIC_TEXT), F.trim(temp_text)
@@ -214,60 +186,20 @@ def _strict_result() -> Column:
     )
 
 
-def strict_from_parse(value: Column, p: Column) -> Column:
-    """Strictly decoded reading from :func:`reading_parse` output ``p``, as one expression.
+def with_strict_reading(
+    df: DataFrame, value: str = "value", out: str = "reading", known: list[str] = READING_FIELDS
+) -> DataFrame:
+    """Add ``out = struct(city, temperature, defaulted, reason)``, parsing once.
 
-    Returns ``struct(city, temperature, defaulted, reason)``. ``reason`` is
-    NULL for an accepted reading, else the first of ``null_value``,
-    ``not_utf8``, ``not_json``, ``unknown_field``, ``bad_city`` and
-    ``bad_temperature`` that applies; rejected readings carry NULL city and
-    temperature. ``defaulted`` is true when the temperature was missing,
-    null or an empty string and became ``0.0``.
+    ``known`` lists the names a payload may have; values of names other than
+    ``city`` and ``temperature`` are ignored.
     """
-    city_kind, temp_kind = _kind(p, "city"), _kind(p, "temp")
-    temp_text = p["temp_text"]
-    city = F.when(city_kind.isin("string", "number", "boolean"), p["city_text"])
-    defaulted = temp_kind.isin("missing", "null") | ((temp_kind == "string") & (temp_text == ""))
-    numeric = F.when(temp_kind == "number", temp_text).when(
-        (temp_kind == "string") & temp_text.rlike(_NUMERIC_TEXT), F.trim(temp_text)
-    )
-    temperature = F.when(defaulted, F.lit(0.0)).otherwise(numeric.cast("double"))
-    reason = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~p["utf8"], F.lit("not_utf8"))
-        .when(~p["is_object"], F.lit("not_json"))
-        .when(p["unknown"], F.lit("unknown_field"))
-        .when(city.isNull(), F.lit("bad_city"))
-        .when(temperature.isNull() | ~_finite(temperature), F.lit("bad_temperature"))
-    )
-    accepted = reason.isNull()
-    return F.struct(
-        F.when(accepted, city).alias("city"),
-        F.when(accepted, temperature).alias("temperature"),
-        (accepted & defaulted).alias("defaulted"),
-        reason.alias("reason"),
-    )
-
-
-def strict_reading(value: Column) -> Column:
-    """Strict decode of a weather payload as one column expression.
-
-    Same result as :func:`with_strict_reading`, which is faster on
-    DataFrames because it computes the decision in steps. A payload that
-    is the JSON literal ``null`` is not a reading at all; callers drop it
-    with :func:`is_null_literal`.
-    """
-    return derive_once(reading_parse(value), lambda p: strict_from_parse(value, p))
-
-
-def with_strict_reading(df: DataFrame, value: str = "value", out: str = "reading") -> DataFrame:
-    """Add ``out = struct(city, temperature, defaulted, reason)``, parsing once."""
-    parsed = with_reading_leaves(df, value, strict=True)
+    parsed = with_reading_leaves(df, value, strict=True, known=known)
     return run_steps(parsed, _strict_steps(F.col("_parse"), F.col(value)), _strict_result(), out)
 
 
 def lenient_from_parse(value: Column, p: Column) -> Column:
-    """Schema-on-read reading from :func:`reading_parse` (lenient) output ``p``.
+    """Schema-on-read reading from the leaves ``p`` of a lenient parse.
 
     city is a JSON string as is, or the JSON text of a number or object;
     temperature is a JSON number (NaN included) as double. Everything else,
@@ -279,8 +211,10 @@ def lenient_from_parse(value: Column, p: Column) -> Column:
     # An object's JSON text comes from a text-typed parse, which keeps its
     # member order; it only runs for the rare object-valued city.
     object_text = F.from_json(payload_text(value), "city STRING", _LENIENT)["city"]
-    city = F.when(city_kind.isin("string", "number"), p["city_text"]).when(
-        city_kind == "object", object_text
+    city = (
+        F.when(city_kind == "string", p["city_text"])
+        .when(city_kind == "number", number_as_written(value, "city", p["city_text"]))
+        .when(city_kind == "object", object_text)
     )
     temperature = F.when(temp_kind == "number", p["temp_text"].cast("double"))
     return F.struct(
@@ -289,11 +223,6 @@ def lenient_from_parse(value: Column, p: Column) -> Column:
     )
 
 
-def lenient_reading(value: Column) -> Column:
-    """Lenient decode of a weather payload as one column expression."""
-    return derive_once(reading_parse(value, strict=False), lambda p: lenient_from_parse(value, p))
-
-
 def with_lenient_reading(df: DataFrame, value: str = "value", out: str = "reading") -> DataFrame:
     """Add ``out = struct(city, temperature)``, parsing once."""
     parsed = with_reading_leaves(df, value, strict=False)
@@ -306,7 +235,7 @@ def user_parse(value: Column) -> Column:
     schema = ", ".join(f"`{n}` STRING" for n in USER_FIELDS) + f", `{_MALFORMED}` STRING"
     return F.struct(
         F.is_valid_utf8(text).alias("utf8"),
-        F.from_json(text, schema, _USER).alias("fields"),
+        F.from_json(text, schema, _STRICT).alias("fields"),
         F.json_object_keys(text).alias("keys"),
     )
 
@@ -324,41 +253,20 @@ def _user_steps(p: Column, value: Column) -> list[dict[str, Column]]:
     ]
 
 
-def _user_result(p: Column) -> Column:
-    fields = [F.when(F.col("_wf"), p["fields"][n]).alias(n) for n in USER_FIELDS]
+def _user_result(p: Column, value: Column) -> Column:
+    """``struct(<12 fields>, reason)``: fields are a string as is or a number as written; all NULL without an object."""
+    fields = []
+    for n in USER_FIELDS:
+        text = p["fields"][n]
+        written = F.when(text.rlike(_SHORTENED_NUMBER), number_as_written(value, n, text)).otherwise(text)
+        fields.append(F.when(F.col("_wf"), written).alias(n))
     return F.struct(*fields, F.col("_reason").alias("reason"))
 
 
-def user_from_parse(value: Column, p: Column) -> Column:
-    """User record from :func:`user_parse` output ``p``, as one expression.
-
-    Returns ``struct(<12 fields>, reason)``. Each field is a JSON string as
-    is or the text of a number; missing and null fields are NULL; unknown
-    names are ignored. ``reason`` is the first of ``null_value``,
-    ``not_utf8``, ``not_json`` and ``no_id`` that applies, else NULL; a
-    payload that is not a well-formed object decodes to all-NULL fields.
-    """
-    parsed = p["fields"]
-    well_formed = value.isNotNull() & p["utf8"] & _is_parsed_object(parsed, p["keys"])
-    reason = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~p["utf8"], F.lit("not_utf8"))
-        .when(~well_formed, F.lit("not_json"))
-        .when(parsed["id"].isNull(), F.lit("no_id"))
-    )
-    fields = [F.when(well_formed, parsed[n]).alias(n) for n in USER_FIELDS]
-    return F.struct(*fields, reason.alias("reason"))
-
-
-def user_record(value: Column) -> Column:
-    """User message decode as one column expression."""
-    return derive_once(user_parse(value), lambda p: user_from_parse(value, p))
-
-
 def with_user_record(df: DataFrame, value: str = "value", out: str = "user") -> DataFrame:
     """Add ``out = struct(<12 fields>, reason)``, parsing once."""
     parsed = parse_once(df, user_parse(F.col(value)), "_parse")
-    return run_steps(parsed, _user_steps(F.col("_parse"), F.col(value)), _user_result(F.col("_parse")), out)
+    return run_steps(parsed, _user_steps(F.col("_parse"), F.col(value)), _user_result(F.col("_parse"), F.col(value)), out)
 
 
 def encode_json(*columns: str) -> Column:
@@ -374,7 +282,7 @@ def reading_names(value: Column) -> Column:
     parse = F.struct(
         F.is_valid_utf8(text).alias("utf8"),
         _variant_fields(text, [], _STRICT).alias("fields"),
-        object_keys(text).alias("keys"),
+        F.json_object_keys(text).alias("keys"),
     )
     return derive_once(
         parse, lambda p: F.when(p["utf8"] & _is_parsed_object(p["fields"], p["keys"]), p["keys"])

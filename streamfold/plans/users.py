@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payloads import with_user_record
 from ..functions.text import iso_instant, lower_key
-from ..functions.timecols import utc_day, utc_month
+from ..functions.timecols import minute_of, utc_day, utc_month
+from ..operators.averages import tumbling_average
 from ..operators.dedup import one_per_message
 from ..operators.latest import latest_by_key
 from ..operators.upsert import apply_upserts
 from ..schemas import POSITION, USER_FIELDS, USER_VALUE_FIELDS
-from .tables import USERS_TABLE, USERS_TOPIC, read_table
+from .readings import accepted_readings
+from .tables import USERS_TABLE, USERS_TOPIC, WEATHER_TOPIC, read_table
 
 WRITE_ORDER = ["timestamp", "partition", "offset"]
 APPROX_DISTINCT_RSD = 0.01
@@ -282,3 +284,68 @@ SELECT email_key, count(DISTINCT id) AS ids, list_sort(list(DISTINCT id)) AS id_
 FROM keyed WHERE email_key IS NOT NULL AND email_key <> ''
 GROUP BY email_key HAVING count(DISTINCT id) > 1
 """
+
+
+def user_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every user with the time span in which it was valid; a NULL start is the stored table."""
+    return user_versions(_profiles(spark, data_dir), accepted_users(_messages(spark, data_dir)))
+
+
+def user_versions(profiles: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All versions per id: ``version``, ``valid_from``, ``valid_to``, ``is_current`` and the 12 fields.
+
+    A message opens a version only if it changes a field; of messages with equal
+    id and time the one with the greatest (partition, offset) counts. Versions are
+    ordered within each minute of an id first, and one summary row per minute
+    carries the order across minutes, so an id with very many messages is spread
+    over many tasks.
+    """
+    fields = F.struct(*USER_VALUE_FIELDS)
+    stored = profiles.select("id", F.lit(None).cast("timestamp").alias("valid_from"), fields.alias("row"))
+    sent = accepted.groupBy("id", F.col("timestamp").alias("valid_from")).agg(
+        F.max_by(fields, F.struct("partition", "offset")).alias("row")
+    )
+    # Minute 0 holds the stored row, which comes before every message.
+    minute = F.coalesce(F.unix_micros(minute_of(F.col("valid_from"))), F.lit(-(1 << 62)))
+    rows = stored.unionByName(sent).withColumn("minute", minute)
+    inside = Window.partitionBy("id", "minute").orderBy("valid_from")
+    across = Window.partitionBy("id").orderBy("minute")
+
+    last = rows.groupBy("id", "minute").agg(F.max_by("row", F.coalesce(F.unix_micros("valid_from"), F.lit(0))).alias("last"))
+    carried = last.select("id", "minute", F.lag("last").over(across).alias("carried"))
+    before = F.coalesce(F.lag("row").over(inside), F.col("carried"))
+    changed = (
+        rows.join(carried, ["id", "minute"])
+        .withColumn("before", before)
+        .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("row")))
+        .select("id", "minute", "valid_from", "row")
+    )
+    summary = changed.groupBy("id", "minute").agg(F.count("*").alias("n"), F.min("valid_from").alias("first"))
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        "id", "minute", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("versions"), F.lead("first").over(across).alias("next")
+    )
+    valid_to = F.coalesce(F.lead("valid_from").over(inside), F.col("next"))
+    return (
+        changed.join(summary, ["id", "minute"])
+        .withColumn("version", (F.col("versions") + F.row_number().over(inside)).cast("int"))
+        .withColumn("valid_to", valid_to)
+        .select("id", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "row.*")
+    )
+
+
+def address_city(address: Column) -> Column:
+    """The city of a one-line address of exactly five parts; NULL for any other address."""
+    parts = F.split(address, ", ", -1)
+    return F.when(F.size(parts) == 5, parts[2])
+
+
+def users_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored user with the newest minute mean of the city they live in, if there is one."""
+    readings = accepted_readings(read_table(spark, data_dir, WEATHER_TOPIC))
+    newest = latest_by_key(
+        tumbling_average(readings, 60), ["city"], ["window_start"], ["window_start", "reading_count", "average_temperature"]
+    )
+    users = user_store_final(spark, data_dir).select("id", address_city(F.col("address")).alias("city"))
+    # One row for each city on the right: a city with very many users can be split over tasks.
+    return users.join(newest, "city", "left").select("id", "city", "window_start", "reading_count", "average_temperature")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.payloads import with_strict_reading
 from ..functions.text import fold_key
 from ..functions.timecols import hour_of, minute_of, seconds_between, utc_day, utc_month
 from ..operators.averages import keyed_average, tumbling_average, with_mean
@@ -276,3 +277,46 @@ def monthly_city_mean_from_states(spark: SparkSession, data_dir: str) -> DataFra
     )
     return with_mean(merged)
 
+
+
+#: A producer repeats a message within this time, if at all.
+RESEND_SECONDS = 10
+
+
+def clean_city_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute means fit for reports: one row per city however it is spelled, without re-sends and defaults."""
+    return clean_averages(_messages(spark, data_dir))
+
+
+def clean_averages(messages: DataFrame, resend_seconds: int = RESEND_SECONDS) -> DataFrame:
+    """Per minute window and folded city: ``readings``, ``resent`` and ``defaulted`` counts and the mean of ``readings``.
+
+    A reading is resent when the same bytes came on the same topic partition up to
+    ``resend_seconds`` before. Equal payloads are compared within spans of that length
+    only, each message in its own span and as a witness in the next one, so a payload
+    sent all the time does not gather in one task.
+    """
+    digest = F.sha2(F.col("value"), 256).alias("digest")
+    decoded = with_strict_reading(messages.select(*POSITION, "timestamp", "value"), out="r")
+    rows = one_per_message(
+        decoded.where(F.col("r.reason").isNull()).select(*POSITION, "timestamp", digest, "r.city", "r.temperature", "r.defaulted")
+    )
+    width = resend_seconds * 1_000_000
+    span = F.floor(F.unix_micros("timestamp") / width)
+    spans = F.array(F.struct(span.alias("span"), F.lit(True).alias("own")), F.struct((span + 1).alias("span"), F.lit(False).alias("own")))
+    same = Window.partitionBy("topic", "partition", "digest", "at.span").orderBy("timestamp", "offset")
+    before = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(same))
+    resent = F.coalesce(before <= width, F.lit(False))
+    marked = rows.withColumn("at", F.explode(spans)).withColumn("resent", resent).where("at.own")
+
+    counted = ~F.col("resent") & ~F.col("defaulted")
+    per_city = marked.groupBy(minute_of(F.col("timestamp")).alias("window_start"), "city").agg(
+        F.count_if(counted).alias("readings"),
+        F.count_if("resent").alias("resent"),
+        F.count_if(~F.col("resent") & F.col("defaulted")).alias("defaulted"),
+        F.sum(F.when(counted, F.col("temperature"))).alias("total"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("readings", "resent", "defaulted", "total")]
+    folded = per_city.groupBy("window_start", fold_key(F.col("city")).alias("city_key")).agg(*sums)
+    mean = F.when(F.col("readings") > 0, F.col("total") / F.col("readings"))
+    return folded.withColumn("average_temperature", mean).drop("total")

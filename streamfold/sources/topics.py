@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..operators.serial import numbered
 from ..schemas import ENVELOPE
+from ..session import cut_lineage
 
 
 def landed_table_glob(folder: str, name: str) -> str:
@@ -74,32 +76,34 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str, **extra: str) ->
     return raw.select(*[F.col(f.name) for f in ENVELOPE.fields])
 
 
-def _next_offset(spark: SparkSession, path: str) -> int:
-    """One more than the last offset of partition 0 in a landing folder."""
+def _next_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Per topic partition of a landing folder, one more than its last offset."""
     try:
         landed = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return 0
-    last = landed.where(F.col("partition") == 0).agg(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
+        return spark.createDataFrame([], "partition INT, _next BIGINT")
+    return landed.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
 
 
-def publish_to_folder(messages: DataFrame, path: str, batch_label: str | None = None) -> None:
-    """Append keyless messages to a landing folder, one subfolder per topic partition.
+def publish_to_folder(messages: DataFrame, path: str, batch_label: str | None = None, partitions: int = 1) -> None:
+    """Append keyless messages to a landing folder.
 
     ``messages`` needs ``value`` and ``topic`` and may carry the other envelope
-    columns. As a broker would, this gives messages without a position the next
-    offsets of partition 0 (rising, with gaps) and the present time. One job at a
-    time may publish to a folder. A failed write raises, so the caller's run fails.
+    columns. As a broker would, this spreads messages without a position over
+    ``partitions`` topic partitions, gives them the next offsets there, without
+    gaps, and the present time. One job at a time may publish to a folder. A
+    failed write raises, so the caller's run fails, and leaves nothing behind.
     """
     cols = {f.name: f for f in ENVELOPE.fields}
     filled = messages
     if "offset" not in messages.columns:
-        first = _next_offset(messages.sparkSession, path)
-        filled = filled.withColumn("offset", F.monotonically_increasing_id() + F.lit(first))
-        filled = filled.withColumn("partition", F.lit(0))
+        # At most one row for each topic partition.
+        taken = cut_lineage(_next_offsets(messages.sparkSession, path))
+        lanes = numbered(messages, partitions).withColumnRenamed("_lane", "partition")
+        offset = F.col("_number") + F.coalesce("_next", F.lit(0))
+        filled = lanes.join(F.broadcast(taken), "partition", "left").withColumn("offset", offset)
     if "timestamp" not in messages.columns:
         filled = filled.withColumn("timestamp", F.current_timestamp())
     for name, field in cols.items():

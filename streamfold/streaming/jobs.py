@@ -20,11 +20,12 @@ from ..plans.tables import (
     read_table,
     table_path,
 )
-from ..schemas import POSITION, USER_FIELDS
+from ..schemas import POSITION, READING_FIELDS, USER_FIELDS
 from ..session import new_run_dir
 from ..sources.results_table import AppendOnlyResults
-from ..sources.topics import landed_table_glob, publish_to_folder, stream_topic
+from ..sources.topics import landed_table_glob, publish_to_folder, read_topic, stream_topic
 from ..functions.payloads import encode_json
+from .daily import DailyWeatherRuns
 from .ingest import USERS_TOPIC_NAME, UserIngestJob, stream_responses
 from .live import drain_then_flush, processing_time_means, watermarked_means
 from .progress import TopicReader
@@ -36,6 +37,8 @@ from .weather import WeatherWindowJob
 #: Catalog names of the users table and of the results table.
 USERS_TABLE_NAME = "spark_streams.users"
 RESULTS_TABLE_NAME = "spark_streams.weather"
+#: Topic partitions that a rebuild spreads the users over.
+REBUILD_PARTITIONS = 16
 
 
 def results_table(spark: SparkSession, data_dir: str, work_dir: str) -> AppendOnlyResults:
@@ -85,6 +88,20 @@ def console_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather job run day by day as messages arrived; late readings restate their windows."""
+    work = new_run_dir(spark, "weather_daily_runs")
+    runs = DailyWeatherRuns(spark, work, results_table(spark, data_dir, work))
+    return runs.run(read_topic(spark, table_path(data_dir, WEATHER_TOPIC)))
+
+
+def weather_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute means corrected by quarantined messages that a newer schema, with two more names, accepts."""
+    return _weather_run(spark, data_dir, "weather_quarantine_replay").replay_quarantine(
+        [*READING_FIELDS, "humidity", "station"]
+    )
+
+
 # -- users -----------------------------------------------------------------
 
 
@@ -129,6 +146,21 @@ def users_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table()
 
 
+def users_topic_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole users table to a new topic and rebuild the table from that topic alone.
+
+    Returns the rebuilt rows with the partition and offset of the message that wrote each.
+    """
+    store = _user_store_run(spark, data_dir, "users_topic_rebuild")
+    topic = store.path("rebuild_topic")
+    rows = spark.table(store.name).select(encode_json(*USER_FIELDS).alias("value"), F.lit(USERS_TOPIC_NAME).alias("topic"))
+    publish_to_folder(rows, topic, partitions=REBUILD_PARTITIONS)
+    rebuilt = UserStoreJob(spark, store.path("rebuilt"))
+    rebuilt.create_table(f"{USERS_TABLE_NAME}_rebuilt")
+    rebuilt.run(stream_topic(spark, topic))
+    return rebuilt.table_with_positions()
+
+
 # -- topics ----------------------------------------------------------------
 
 

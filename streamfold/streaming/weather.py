@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.payloads import is_null_literal, with_strict_reading
 from ..functions.timecols import utc_day
 from ..operators.averages import window_bounds, with_mean
-from ..schemas import PARTIALS_DDL, POSITION
+from ..schemas import PARTIALS_DDL, POSITION, READING_FIELDS
+from ..session import cut_lineage
 from ..sources.results_table import AppendOnlyResults
 from .progress import ReadProgress
 from .runner import run_until_drained
@@ -37,22 +38,27 @@ QUARANTINE_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, "
     "reason STRING, batch_id BIGINT"
 )
+RECOVERED_DDL = (
+    "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+    "city STRING, temperature DOUBLE, batch_id BIGINT, replay INT"
+)
 RESULT_ROWS_DDL = (
     "window_start TIMESTAMP, window_end TIMESTAMP, city STRING, "
     "reading_count BIGINT, average_temperature DOUBLE, id BIGINT"
 )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, known: list[str] = READING_FIELDS) -> DataFrame:
     """Strict decode of envelope rows (batch or stream), narrowed for the job.
 
     Keeps the position, time, city, temperature and reason, and the raw
     value only for rejected messages (for the quarantine), so whatever
     shuffles next moves a few columns rather than every payload. A payload
-    that is the JSON literal ``null`` is no message and gives no row.
+    that is the JSON literal ``null`` is no message and gives no row. ``known``
+    lists the names that a payload may have.
     """
     real = messages.where(~F.coalesce(is_null_literal(F.col("value")), F.lit(False)))
-    decoded = with_strict_reading(real.select(*POSITION, "timestamp", "value"), out="r")
+    decoded = with_strict_reading(real.select(*POSITION, "timestamp", "value"), out="r", known=known)
     return decoded.select(
         *POSITION,
         "timestamp",
@@ -63,10 +69,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def batch_states(accepted: DataFrame, window_seconds: int) -> DataFrame:
-    """Partial state per (window, city) of one micro-batch's accepted readings."""
-    windowed = accepted.select(*window_bounds(F.col("timestamp"), window_seconds), "city", "temperature")
-    return windowed.groupBy("window_start", "window_end", "city").agg(
+def batch_states(accepted: DataFrame, window_seconds: int, by: list[str] | None = None) -> DataFrame:
+    """Partial state per (window, city), and per columns ``by``, of accepted readings."""
+    by = by or []
+    windowed = accepted.select(*by, *window_bounds(F.col("timestamp"), window_seconds), "city", "temperature")
+    return windowed.groupBy(*by, "window_start", "window_end", "city").agg(
         F.count(F.lit(1)).alias("count"), F.sum("temperature").alias("sum")
     )
 
@@ -76,7 +83,8 @@ class WeatherWindowJob:
 
     Layout: ``checkpoint/`` (query progress), ``partials/`` (per-batch
     window states), ``readings/`` (accepted readings, by batch and day),
-    ``quarantine/`` (rejected messages), ``progress/`` (offset ranges read),
+    ``quarantine/`` (rejected messages), ``recovered/`` (readings that a replay
+    of the quarantine accepted), ``progress/`` (offset ranges read),
     ``refused/`` (results breaking table constraints), ``planned/`` and
     ``finalized/`` (the highest batch whose append was begun, and ended).
 
@@ -155,10 +163,18 @@ class WeatherWindowJob:
         return run_until_drained(self.prepare(stream), self.process_batch, self.path("checkpoint"))
 
     def partial_states(self) -> DataFrame:
+        """Window states by batch; readings recovered from the quarantine belong to the batch that refused them."""
         states = read_batches(self.spark, self.path("partials"), PARTIALS_DDL)
         if states is None:
             return self.spark.createDataFrame([], PARTIALS_DDL)
-        return states
+        recovered = self._recovered()
+        if recovered is None:
+            return states
+        return states.unionByName(batch_states(recovered, self.window_seconds, ["batch_id"]))
+
+    def _recovered(self) -> DataFrame | None:
+        """Readings recovered by earlier replays of the quarantine; None before the first."""
+        return read_batches(self.spark, self.path("recovered"), RECOVERED_DDL)
 
     def readings(self) -> DataFrame:
         """Accepted readings written so far (topic position, time, day, city, temperature)."""
@@ -166,8 +182,48 @@ class WeatherWindowJob:
         return rows if rows is not None else self.spark.createDataFrame([], READINGS_DDL)
 
     def quarantine(self) -> DataFrame:
+        """Messages that are still rejected, with their reason."""
         rows = read_batches(self.spark, self.path("quarantine"), QUARANTINE_DDL)
-        return rows if rows is not None else self.spark.createDataFrame([], QUARANTINE_DDL)
+        if rows is None:
+            return self.spark.createDataFrame([], QUARANTINE_DDL)
+        recovered = self._recovered()
+        return rows if recovered is None else rows.join(recovered.select(*POSITION), POSITION, "left_anti")
+
+    def replay_quarantine(self, known: list[str]) -> DataFrame:
+        """Decode the quarantine again with ``known`` as the names a payload may have.
+
+        Messages accepted this time leave the quarantine and count in their
+        windows from now on, so another replay does not recover them again.
+        Returns the windows that gained readings, with their means before and
+        after: window_start, city, recovered_count, old_count, old_average,
+        reading_count, average_temperature.
+        """
+        before = cut_lineage(self.merged().select("window_start", "city", "reading_count", "temperature_sum"))
+        done = self._recovered()
+        replay = 0 if done is None else (done.agg(F.max("replay")).first()[0] or 0) + 1
+        quarantine = self.quarantine()
+        accepted = (
+            decode_messages(quarantine, known)
+            .where(F.col("reason").isNull())
+            .join(quarantine.select(*POSITION, "batch_id"), POSITION)
+            .select(*POSITION, "timestamp", "city", "temperature", "batch_id")
+        )
+        accepted.write.mode("overwrite").parquet(f"{self.path('recovered')}/replay={replay}")
+        gained = self._recovered()
+        if gained is None:
+            gained = self.spark.createDataFrame([], RECOVERED_DDL)
+        states = batch_states(gained.where(F.col("replay") == replay), self.window_seconds)
+        old_count = F.coalesce("reading_count", F.lit(0))
+        total = old_count + F.col("count")
+        return states.join(before, ["window_start", "city"], "left").select(
+            "window_start",
+            "city",
+            F.col("count").alias("recovered_count"),
+            old_count.alias("old_count"),
+            (F.col("temperature_sum") / F.col("reading_count")).alias("old_average"),
+            total.alias("reading_count"),
+            ((F.coalesce("temperature_sum", F.lit(0.0)) + F.col("sum")) / total).alias("average_temperature"),
+        )
 
     def merged(self, after_batch: int = -1, through: int | None = None) -> DataFrame:
         """Means of the windows that batches after ``after_batch`` touched.

@@ -22,13 +22,13 @@ class _Obj(list):
     """Name/value pairs of a JSON object, in order."""
 
 
-def _parse_object(text: str):
+def _parse_object(text: str, constant=None):
     """Parse one JSON object at the start of text, ignoring what follows.
 
     Returns the list of (name, value) pairs, or None if text does not start
     with a well-formed object.
     """
-    decoder = json.JSONDecoder(object_pairs_hook=_Obj)
+    decoder = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=constant)
     try:
         value, _ = decoder.raw_decode(text.lstrip(" \t\r\n"))
     except (ValueError, RecursionError):
@@ -50,7 +50,7 @@ def strict_reading(value: bytes | None):
         return None, None, "not_utf8"
     if text.strip(" \t\r\n") == "null":
         return None
-    pairs = _parse_object(text)
+    pairs = _parse_object(text, _reject_constant)
     if pairs is None:
         return None, None, "not_json"
     if any(name not in READING_NAMES for name, _ in pairs):

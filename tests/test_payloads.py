@@ -19,7 +19,10 @@ READING_CASES = [
     ('{"city":"A","temperature":"21.5"}', "A", 21.5, None, "A", None),
     ('{"city":"A","temperature":"warm"}', None, None, "bad_temperature", "A", None),
     ('{"city":"A","temperature":true}', None, None, "bad_temperature", "A", None),
-    ('{"city":"A","temperature":NaN}', None, None, "bad_temperature", "A", float("nan")),
+    ('{"city":"A","temperature":NaN}', None, None, "not_json", "A", float("nan")),
+    ('{"city":7.50,"temperature":1}', "7.50", 1.0, None, "7.50", 1.0),
+    ('{"city":1,"temperature":2,"city":1e3}', "1e3", 2.0, None, "1e3", 2.0),
+    ('{"city":"7.5","temperature":7.50}', "7.5", 7.5, None, "7.5", 7.5),
     ('{"city":"A","temperature":1,"x":2}', None, None, "unknown_field", "A", 1.0),
     ('{"City":"A","temperature":1}', None, None, "unknown_field", None, 1.0),
     ('{"city":7,"temperature":1}', "7", 1.0, None, "7", 1.0),
@@ -133,6 +136,12 @@ def test_user_reasons(spark, payload, reason):
     assert got == reason
 
 
+def test_user_numbers_keep_their_text(spark):
+    value = b'{"id": 1e3, "postcode": 7.50, "phone": "7.50", "gender": 12, "email": "a.b@x", "dob": -0.10}'
+    u = P.with_user_record(spark.createDataFrame([(bytearray(value),)], "value binary"), out="u").select("u.*").first()
+    assert (u.id, u.postcode, u.phone, u.gender, u.email, u.dob) == ("1e3", "7.50", "7.50", "12", "a.b@x", "-0.10")
+
+
 def test_reading_names_lists_unknown_fields(spark):
     # Made-up payloads: one drifted producer field, one single-quoted, one invalid.
     rows = [(bytearray(b'{"city": "A", "temperature": 1, "station": "s1"}'),),
@@ -141,7 +150,7 @@ def test_reading_names_lists_unknown_fields(spark):
             (bytearray(b"oops"),)]
     df = spark.createDataFrame(rows, "value binary")
     got = [r.n for r in df.select(P.reading_names(F.col("value")).alias("n")).collect()]
-    assert got == [["city", "temperature", "station"], None, ["city", "temperature", "x"], None]
+    assert got == [["city", "temperature", "station"], None, None, None]
 
 
 def test_quarantine_reasons_agree_with_decoders(spark):
