@@ -1,13 +1,60 @@
-"""Connected components of links between documents, with joins only."""
+"""Connected components of links between documents.
+
+Links are joined within each partition first, where they need no shuffle, and then
+across partitions with joins only.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.session import cut_lineage
 
 
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node that links reach, but for the smallest of each component, with that smallest node."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    u, v = at[: len(a)], at[len(a) :]
+    least = np.arange(len(nodes))
+    while True:
+        apart = least[u] != least[v]
+        if not apart.any():
+            linked = np.flatnonzero(least != np.arange(len(nodes)))
+            return nodes[linked], nodes[least[linked]]
+        u, v = u[apart], v[apart]
+        low, high = np.minimum(least[u], least[v]), np.maximum(least[u], least[v])
+        np.minimum.at(least, high, low)
+        while (least[least] != least).any():
+            least = least[least]
+
+
+def _join_partitions(links: DataFrame) -> DataFrame:
+    """Links that join the same nodes as ``links`` do, at most one for each node and partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = b = np.empty(0, np.int64)
+        for batch in batches:
+            new = [batch.column(c).to_numpy() for c in (0, 1)]
+            a, b = joined(np.concatenate([a, new[0]]), np.concatenate([b, new[1]]))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return links.select("a", "b").mapInArrow(run, "a long, b long")
+
+
+def _finished(edges: DataFrame) -> bool:
+    """Whether every node has one link at most, to a node that has none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    totals = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not totals.agg(F.max((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))).first()[0]
+
+
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Link every node's larger (or smaller) neighbours to its smallest one."""
     around = edges if not large else edges.union(edges.select("b", "a"))
@@ -29,13 +76,7 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` holds pairs ``a``, ``b`` in any order and number. Long chains
     shorten by half or more in each step.
     """
-    edges = cut_lineage(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state or not now[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
+    edges = cut_lineage(_join_partitions(links.where("a IS NOT NULL AND b IS NOT NULL")).distinct())
+    while not _finished(edges):
         edges = cut_lineage(_star(cut_lineage(_star(edges, True)), False))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

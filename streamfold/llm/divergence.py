@@ -22,8 +22,10 @@ from streamfold.session import cut_lineage
 
 #: Depth in bytes to which words are sorted by eight bytes at a time; longer equal beginnings are compared whole.
 DEEP = 64
+#: Text bytes whose words are sorted together; more of them repeat each other and travel as one.
+SORTED_BYTES = 4 << 20
 #: Shares (words times sources) that one task compares at once.
-CELLS = 2_000_000
+CELLS = 250_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] = _PLAIN[97:123]
@@ -121,7 +123,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SORTED_BYTES):
                 yield pa.RecordBatch.from_pydict(_slice_counts(part))
 
     texts = docs.select("text", F.to_json(F.struct("lang", "source")).alias("about"))

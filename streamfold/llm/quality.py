@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.llm.batches import map_slices
+from streamfold.llm.batches import map_slices, text_slices
 from streamfold.llm.training import Logistic, fold, labelled_texts
 
 _SHAPE = bytes(
@@ -145,7 +145,8 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
     def run(batches):
         score = model.scorer()
         for batch in batches:
-            scores = score(batch.column("text").cast(pa.string()).fill_null("").to_pylist())
-            yield batch.filter(pa.array(scores >= threshold, pa.bool_()))
+            for part in text_slices(batch, "text"):
+                scores = score(part.column("text").cast(pa.string()).fill_null("").to_pylist())
+                yield part.filter(pa.array(scores >= threshold, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

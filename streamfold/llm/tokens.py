@@ -29,7 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Longest stretch, in characters, that is encoded in one piece.
 LEAF = 4096
 #: Words whose tokens a task remembers.
-REMEMBERED = 250_000
+REMEMBERED = 50_000
 
 
 #: Words of Latin letters, digits and signs, which every rule below treats alike in Python and in the tokenizer.
