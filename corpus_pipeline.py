@@ -22,30 +22,50 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return quality.keep_good(docs, quality.fit_quality(docs, labels))
 
 
+def _with_row_numbers(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells every row apart, and the column's name.
+
+    The numbered rows are stored before anything else reads them. Numbers follow from
+    how files are split, which can change between two reads.
+    """
+    name = "row_number"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    folder = new_run_dir(spark, "numbered")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder), name
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of texts that are equal but for white space, the longest as written."""
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    copies = exact.exact_groups(numbered.select("doc_id", "text", "row")).where(~F.col("kept")).select("row")
-    return numbered.join(copies, "row", "left_anti").select(docs.columns)
+    """One document of each group of texts that are equal but for white space, the longest as written.
+
+    Null counts as an empty text, and one of all empty ones stays.
+    """
+    numbered, row = _with_row_numbers(spark, docs)
+    groups = exact.exact_groups(numbered.select("doc_id", "text", F.col(row).alias("row")))
+    copies = groups.where(~F.col("kept")).select(F.col("row").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard.similar_texts(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates; texts without words, null ones too, all stay."""
+    numbered, row = _with_row_numbers(spark, docs)
+    groups = jaccard.similar_texts(numbered.select(F.col(row).alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix uses them: some not at all, some more than once.
 
-    A document without an id is known by the hash of its text.
+    A null text has no tokens and is used as often as its language calls for.
     """
-    keyed = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
-    texts = keyed.select(F.col("key").alias("doc_id"), "text", "lang")
+    numbered, row = _with_row_numbers(spark, docs)
+    texts = numbered.select(F.col(row).alias("doc_id"), "text", "lang")
     mixed = mixing.mix(texts, mixing.fit_domains(texts, "lang"))
-    uses = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("uses"))
-    repeated = keyed.join(uses.where("uses > 0"), "key")
-    return repeated.withColumn("use", F.explode(F.sequence(F.lit(1), "uses"))).select(docs.columns)
+    uses = mixed.where("copies > 0").select(F.col("doc_id").alias(row), F.sequence(F.lit(1), "copies").alias("uses"))
+    repeated = uses.select(row, F.explode("uses")).select(row)
+    return numbered.join(repeated, row).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
