@@ -56,6 +56,7 @@ def map_slices(
                 yield pa.RecordBatch.from_arrays(
                     [_array(out[f.name], f.type) for f in target], schema=target
                 )
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -306,11 +306,10 @@ def _compare(percent: int):
         ids, rows = np.unique(ids, return_index=True)
         sets = [np.frombuffer(b, _U) for b in block.column("grams").take(pa.array(rows)).to_pylist()]
         size = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), size)
-        _, gram = np.unique(np.concatenate(sets), return_inverse=True)
-        order = np.argsort(gram, kind="stable")
-        lists, count = owner[order], np.bincount(gram)
-        first, ends = np.cumsum(count) - count, np.cumsum(size)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
+        gram = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+        lists, count = owner[np.argsort(gram, kind="stable")], np.bincount(gram).astype(np.int32)
+        first, ends = np.cumsum(count, dtype=np.int32) - count, np.cumsum(size)
         label = np.arange(len(sets))
         for k in range(len(sets)):
             own = gram[ends[k] - size[k] : ends[k]]
@@ -318,7 +317,8 @@ def _compare(percent: int):
             if not len(own):
                 continue
             n = count[own]
-            scan = lists[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            starts = first[own] - np.cumsum(n, dtype=np.int32) + n
+            scan = lists[np.repeat(starts, n) + np.arange(n.sum(), dtype=np.int32)]
             shared = np.bincount(scan, minlength=len(sets))
             alike = np.flatnonzero(100 * shared >= percent * (size[k] + size - shared))
             near = np.unique(label[np.append(alike, k)])

@@ -15,7 +15,6 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -148,12 +147,6 @@ class Codec:
         )
 
 
-@lru_cache(maxsize=1)
-def codec(spec: str) -> Codec:
-    """The codec of a Python worker, which serves all its tasks and keeps the words it has met."""
-    return Codec(spec)
-
-
 def read_tokenizer(file: str | None = None) -> str:
     """The JSON text of a tokenizer file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
     with open(file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as source:
@@ -170,7 +163,7 @@ def encode_texts(docs: DataFrame, spec: str, keep_ids: bool = False) -> DataFram
     sent = docs.sparkSession.sparkContext.broadcast(spec)
 
     def start():
-        encode = codec(sent.value).encode
+        encode = Codec(sent.value).encode  # goes with the task, and with it all words it remembers
 
         def apply(part):
             rows = [encode(t) for t in part.column("text").fill_null("").to_pylist()]

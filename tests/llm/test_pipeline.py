@@ -1,6 +1,9 @@
 import pytest
 
 import corpus_pipeline
+from streamfold.llm import tokens
+
+from ..conftest import sf_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_number string, uses int, key int"
 
@@ -43,3 +46,16 @@ def test_mix_keeps_columns_and_whole_rows(spark):
     mixed = corpus_pipeline.mix_languages(spark, docs, "")
     assert mixed.columns == docs.columns
     assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
+
+
+def test_run_encodes_what_the_stages_keep(spark):
+    docs = {r.doc_id: r for r in spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet").collect()}
+    rows = corpus_pipeline.run(spark, sf_dir("sf0.001")).collect()
+    assert rows and {r.doc_id for r in rows} <= set(docs)
+    codec = tokens.Codec(tokens.read_tokenizer())
+    texts = {}
+    for r in rows:
+        text = docs[r.doc_id].text or ""
+        assert (r.n_tokens, len(r.token_ids)) == (codec.encode(text)[0], 4 * r.n_tokens)
+        texts.setdefault("".join(text.split()), set()).add(r.doc_id)
+    assert all(len(ids) == 1 for ids in texts.values())  # a document may come several times, a copy of it not
