@@ -8,8 +8,9 @@ any of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from streamfold.llm import exact, jaccard, mixing, quality, tokens
 from streamfold.llm.training import fold
@@ -25,15 +26,24 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def _with_row_numbers(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a column that tells every row apart, and the column's name.
 
-    The numbered rows are stored before anything else reads them. Numbers follow from
-    how files are split, which can change between two reads.
+    A row of a Parquet file is known by its file and its place there, which stay the
+    same however files are split for reading. Other rows are stored first.
     """
     name = "row_number"
     while name in map(str.lower, docs.columns):
         name += "_"
-    folder = new_run_dir(spark, "numbered")
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder), name
+    file = f"{name}_file"
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(name))
+    except AnalysisException:
+        folder = new_run_dir(spark, "numbered")
+        docs.write.parquet(folder)
+        return _with_row_numbers(spark, spark.read.parquet(folder))
+    first_row = f"{name}_first"
+    order = F.row_number().over(Window.orderBy(file)).cast("long")
+    files = placed.select(file).distinct().select(file, F.shiftleft(order, 40).alias(first_row))
+    # One row for each file, so the broadcast side stays small.
+    return placed.join(F.broadcast(files), file).select(*docs.columns, (F.col(first_row) + F.col(name)).alias(name)), name
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
