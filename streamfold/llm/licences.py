@@ -190,7 +190,7 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     either = "(?i)" + "|".join(f"(?:{p.removeprefix('(?i)')})" for p in patterns.values())
     text, has = F.col("text"), F.col("has")
     counts = F.array(*[F.regexp_count(text, F.lit(p)) for p in patterns.values()])
-    before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(either)) - 1)
+    before_first = F.regexp_extract(text, f"(?s)^(.*?)(?:{either})", 1)
     before_last = F.regexp_extract(text, f"(?s)^(.*)(?:{either})", 1)
     scanned = docs.select(
         "doc_id", _number_of_words(text).alias("n_words"), "text", text.rlike(either).alias("has")

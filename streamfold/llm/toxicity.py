@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -71,8 +73,11 @@ class ToxicityModel:
         def features(text: str) -> tuple[float, float]:
             text = folded(text)
             hits = list(automaton.iter(text))
-            spared = [(end - size, end) for end, (_, size) in hits if size]
-            total = sum(w for end, (w, _) in hits if not any(a < end <= b for a, b in spared))
+            # Phrases come in the order of their ends. What ends at the space before a phrase is no part of it.
+            ends = [end for end, (_, size) in hits if size]
+            starts = [end - size + 1 for end, (_, size) in hits if size]
+            earliest = list(accumulate(reversed(starts), min))[::-1] + [len(text)]
+            total = sum(w for end, (w, _) in hits if earliest[bisect_left(ends, end)] >= end)
             return math.log1p(600 * total / (8 + len(text))), math.log1p(total)
 
         return features
