@@ -46,37 +46,26 @@ def _join_partitions(links: DataFrame) -> DataFrame:
     return links.select("a", "b").mapInArrow(run, "a long, b long")
 
 
-def _finished(edges: DataFrame) -> bool:
-    """Whether every node has one link at most, to a node that has none."""
-    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
-        edges.select("b", F.lit(0), F.lit(1))
-    )
-    totals = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return not totals.agg(F.max((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))).first()[0]
-
-
-def _star(edges: DataFrame, large: bool) -> DataFrame:
-    """Link every node's larger (or smaller) neighbours to its smallest one."""
-    around = edges if not large else edges.union(edges.select("b", "a"))
-    least = cut_lineage(around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m")))
-    linked = around.join(least, "a")
-    if large:
-        return linked.where("b > a and b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    return (
-        linked.where("b > m")
-        .select(F.col("b").alias("a"), F.col("m").alias("b"))
-        .union(least.where("a > m").select("a", F.col("m").alias("b")))
-        .distinct()
-    )
+def _by_node(links: DataFrame) -> DataFrame:
+    """Join ``links`` where all smaller neighbours of a node meet; a node has one link at most from each partition before."""
+    return cut_lineage(_join_partitions(links.repartition("a")))
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``links`` but the smallest.
 
-    ``links`` holds pairs ``a``, ``b`` in any order and number. Long chains
-    shorten by half or more in each step.
+    ``links`` holds pairs ``a``, ``b`` in any order and number. In each step a node's
+    larger neighbours are linked to its smallest one, then all smaller neighbours of a
+    node to each other, so long chains shorten by half or more. Steps are few and have
+    few shuffles, because links are small and each shuffle has its price in files.
     """
-    edges = cut_lineage(_join_partitions(links.where("a IS NOT NULL AND b IS NOT NULL")).distinct())
-    while not _finished(edges):
-        edges = cut_lineage(_star(cut_lineage(_star(edges, True)), False))
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    edges = _by_node(_join_partitions(links.where("a IS NOT NULL AND b IS NOT NULL")))
+    while True:
+        around = edges.union(edges.select("b", "a"))
+        smaller = F.max(F.when(F.col("b") < F.col("a"), F.col("b")))
+        near = around.groupBy("a").agg(F.min("b").alias("least"), smaller.alias("smaller"), F.max("b").alias("largest"))
+        near = cut_lineage(near)  # a join of two stored tables lets Spark split a node with very many neighbours
+        if near.where("smaller IS NOT NULL AND (least < smaller OR largest > a)").isEmpty():
+            return near.where("least < a").select(F.col("a").alias("node"), F.col("least").alias("component"))
+        least = near.select("a", F.least("a", "least").alias("least"))
+        edges = _by_node(around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
