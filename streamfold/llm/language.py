@@ -130,15 +130,15 @@ def fit_language(
         .agg(F.min(F.struct(order.alias("order"), F.col("doc_id"))).alias("pick"))
         .select("language", F.col("pick.doc_id").alias("doc_id"))
     )
+    middle = F.floor(F.char_length(text) / 2).cast("int") + 1
     rows = (
-        known.select("doc_id", F.substring(text, 1, 50 * piece_chars).alias("passage"))
+        known.select("doc_id", F.substring(text, middle, F.lit(piece_chars)).alias("passage"))
         .join(F.broadcast(chosen), "doc_id")
         .collect()
     )
     samples: dict[str, dict[str, None]] = {}
     for row in sorted(rows, key=lambda r: (r["language"], r["doc_id"])):
-        middle = len(row["passage"]) // 2
-        samples.setdefault(row["language"], {})[row["passage"][middle : middle + piece_chars]] = None
+        samples.setdefault(row["language"], {})[row["passage"]] = None
     names = sorted(samples)
     raw = [" ".join(samples[n]).encode() for n in names]
     classes = _byte_classes(raw)

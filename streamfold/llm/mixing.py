@@ -4,9 +4,9 @@ Documents rarely belong to one domain alone, so a classifier learned from a
 labelled table says with what probability a document belongs to each. Every
 document then gets a rate, the number of times it is to be used on average. The
 rates are the non-negative numbers that bring the expected tokens of each domain
-to its target, by least squares, and otherwise stay close to one. Such rates follow
-from one price for each domain. The prices are found by Newton steps; a step needs
-only sums for each domain and each two domains from all documents.
+to its target by least squares. They start at one and follow the projected gradient:
+each step lowers the rate of a document by the price of its domains, and no further
+than to zero. A step needs only the sum of each domain over all documents.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.llm.batches import map_slices, utf8
+from streamfold.llm.token_counts import TokenCounter, read_model
+from streamfold.llm.training import spread_passages
 from streamfold.session import cut_lineage
 
 
@@ -46,7 +48,7 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, label: str, per_domain: int = 256, chars: int = 500) -> DomainModel:
-    """Learn the values of ``label`` from at most ``per_domain`` passages of ``chars`` characters each.
+    """Learn the values of ``label`` from at most ``per_domain`` texts, of each ``chars`` characters from all over it.
 
     ``labelled`` holds ``doc_id``, ``text`` and the label; rows without a text or
     a label take no part. The number of domains is taken to be small.
@@ -58,7 +60,7 @@ def fit_domains(labelled: DataFrame, label: str, per_domain: int = 256, chars: i
         .agg(F.min(F.struct(order.alias("order"), F.col("doc_id"))).alias("pick"))
         .select("domain", F.col("pick.doc_id").alias("doc_id"))
     )
-    rows = known.join(F.broadcast(picks), "doc_id").select("domain", F.substring("text", 1, chars).alias("part"))
+    rows = known.join(F.broadcast(picks), "doc_id").select("domain", spread_passages(F.col("text"), chars).alias("part"))
     parts: dict[str, set[str]] = {}
     for row in rows.collect():
         parts.setdefault(row["domain"], set()).add(row["part"])
@@ -70,21 +72,22 @@ def fit_domains(labelled: DataFrame, label: str, per_domain: int = 256, chars: i
     return DomainModel(names, np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``doc_id``, ``tokens`` (words of the text) and ``posteriors`` (one for each domain) of every row."""
+def memberships(docs: DataFrame, model: DomainModel, tokenizer: bytes | None = None) -> DataFrame:
+    """``doc_id``, ``tokens`` of the text and ``posteriors`` (one for each domain) of every row.
+
+    ``tokenizer`` holds the bytes of a SentencePiece model, by default of the one
+    that token counts use. A null text has no tokens.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(tokenizer or read_model())
 
     def start():
+        counter = TokenCounter(sent.value)
+
         def apply(part):
-            raw, ends = utf8(part.column("text"))
-            blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
-            begins = ~blank & np.concatenate([[True], blank[:-1]])
-            begins[ends[:-1][np.diff(ends) > 0]] = ~blank[ends[:-1][np.diff(ends) > 0]]
-            words = np.concatenate([[0], np.cumsum(begins)])
-            shares = model.posteriors(raw, ends)
             return {
                 "doc_id": part.column("doc_id"),
-                "tokens": words[ends[1:]] - words[ends[:-1]],
-                "posteriors": list(shares),
+                "tokens": counter.count(part.column("text").fill_null("").to_pylist()),
+                "posteriors": list(model.posteriors(*utf8(part.column("text")))),
             }
 
         return apply
@@ -93,16 +96,22 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     return map_slices(kept, "text", start, "doc_id long, tokens long, posteriors array<double>")
 
 
-def _rate(price: np.ndarray) -> Column:
-    """One less the price of a document's domains, and never below zero."""
-    return F.greatest(F.lit(0.0), sum((F.col("posteriors")[k] * float(-p) for k, p in enumerate(price)), F.lit(1.0)))
+def _rate(steps: list[np.ndarray]) -> Column:
+    """One, lowered in each step by the prices of the row's domains, and never below zero."""
+
+    def after(rate: Column, prices: Column) -> Column:
+        paid = F.zip_with("posteriors", prices, lambda share, price: share * price)
+        return F.greatest(F.lit(0.0), F.aggregate(paid, rate, lambda left, price: left - price))
+
+    if not steps:
+        return F.lit(1.0)
+    return F.aggregate(F.array(*[F.lit(prices.tolist()) for prices in steps]), F.lit(1.0), after)
 
 
 def fit_rates(
     members: DataFrame,
     targets: list[float] | None = None,
     flatness: float = 0.7,
-    pull: float = 0.001,
     tolerance: float = 0.002,
     names: list[str] | None = None,
 ) -> Column:
@@ -110,76 +119,44 @@ def fit_rates(
 
     ``targets`` are the wanted shares of all tokens, one for each domain. By default
     they are the present shares to the power ``flatness``, which lifts small
-    domains. ``pull`` is the weight of staying close to one; it is lowered where it
-    alone keeps a domain further from its target than ``tolerance``, relative to the
-    target. A warning tells which targets no rates can reach. A domain without any
-    tokens is left out of the fit.
+    domains. Steps go on until every domain is within ``tolerance`` of its target,
+    relative to the target, or until a step brings the least squares down by less
+    than a hundredth; a warning then tells which targets are missed. A domain
+    without any tokens is left out of the fit.
     """
     domains = len(members.select("posteriors").first()[0]) if not members.isEmpty() else 0
-    expected = [F.sum(F.col("tokens") * F.col("posteriors")[k]) for k in range(domains)]
-    present = np.array(members.agg(*expected).first(), dtype=float) if domains else np.zeros(0)
+    part = [F.col("posteriors")[k] for k in range(domains)]
+    pairs = [(i, j) for i in range(domains) for j in range(i + 1)]
+    sums = [F.sum(F.col("tokens") * p) for p in part] + [F.sum(F.col("tokens") * part[i] * part[j]) for i, j in pairs]
+    found = np.array(members.agg(*sums).first(), dtype=float) if domains else np.zeros(0)
+    present = found[:domains]
     total = present.sum()
     if not total:
         return F.lit(1.0)
     wanted = np.array(targets) if targets else (present / total) ** flatness
     wanted = np.where(present > 0, wanted, 0)
-    wanted = np.maximum(wanted / wanted.sum(), 1e-9)
-    used = np.flatnonzero(present > 0)
-    share, pairs = wanted[used], [(i, j) for i in range(len(used)) for j in range(i + 1)]
-
-    def measure(price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Half the sum of squared rates, the domains' shares, and how these fall as prices rise."""
-        rated = members.select("tokens", "posteriors", _rate(price).alias("rate"))
-        part = [F.col("posteriors")[int(k)] for k in used]
-        live = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
-        row = rated.agg(
-            F.sum(F.col("tokens") * F.col("rate") * F.col("rate")) / 2,
-            *[F.sum(F.col("tokens") * F.col("rate") * p) for p in part],
-            *[F.sum(live * part[i] * part[j]) for i, j in pairs],
-        ).first()
-        found = np.array(row, dtype=float) / total
-        curve = np.zeros((len(used), len(used)))
-        for (i, j), value in zip(pairs, found[1 + len(used) :], strict=True):
-            curve[i, j] = curve[j, i] = value
-        return found[0], found[1 : 1 + len(used)], curve
-
-    def settle(price: np.ndarray, pull: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best prices for this pull, by Newton steps, and the relative gaps that they leave."""
-
-        def cost(price, squares):
-            own = price[used] * share
-            return squares + own.sum() + pull / 2 * (own**2).sum()
-
-        squares, sums, curve = measure(price)
-        while True:
-            # Everything is relative to the target, so a rare domain counts as much as a large one.
-            slope = 1 - sums / share + pull * price[used] * share
-            if np.abs(slope).max() < tolerance / 20:
-                break
-            step = np.linalg.solve(curve / np.outer(share, share) + pull * np.eye(len(used)), -slope)
-            now, length = cost(price, squares), 1.0
-            while True:
-                tried = price.copy()
-                tried[used] += length * step / share
-                squares, sums, curve = measure(tried)
-                if cost(tried, squares) <= now + 1e-4 * length * (slope @ step) + 1e-12 * abs(now):
-                    break
-                length /= 2
-                if length < 1e-9:  # below what sums of floats can tell apart
-                    return price, measure(price)[1] / share - 1
-            price = tried
-        return price, sums / share - 1
-
-    price, gap = settle(np.zeros(domains), pull)
-    while np.abs(gap).max() > tolerance:
-        pull /= 10
-        closer, left = settle(price, pull)
-        if np.abs(left).max() > np.abs(gap).max() / 2:
-            missed = [f"{names[k] if names else k}: {g:+.1%}" for k, g in zip(used, gap, strict=True) if abs(g) > tolerance]
-            warnings.warn(f"no rates reach the targets of these domains: {', '.join(missed)}", stacklevel=2)
+    wanted = np.maximum(wanted / wanted.sum(), 1e-9) * total
+    # Errors count by how domains overlap. So a step is as long for a rare domain as for a
+    # large one, and meets all targets at once where no rate falls to zero.
+    overlap = np.zeros((domains, domains))
+    for (i, j), value in zip(pairs, found[domains:], strict=True):
+        overlap[i, j] = overlap[j, i] = value
+    scale = np.sqrt(np.where(present > 0, present, 1))
+    weight = np.linalg.pinv(overlap / np.outer(scale, scale), hermitian=True) / np.outer(scale, scale)
+    steps: list[np.ndarray] = []
+    error, before = np.where(present > 0, present - wanted, 0), np.inf
+    while np.abs(error / wanted).max() > tolerance:
+        squares = error @ weight @ error
+        if squares > 0.99 * before:
+            gaps = zip(names or range(domains), error / wanted, strict=True)
+            missed = [f"{name}: {gap:+.1%}" for name, gap in gaps if abs(gap) > tolerance]
+            warnings.warn(f"the rates miss the targets of these domains: {', '.join(missed)}", stacklevel=2)
             break
-        price, gap = closer, left
-    return _rate(price)
+        steps.append(weight @ error)
+        rated = members.select((F.col("tokens") * _rate(steps)).alias("used"), "posteriors")
+        now = np.array(rated.agg(*[F.sum(F.col("used") * p) for p in part]).first(), dtype=float)
+        error, before = np.where(present > 0, now - wanted, 0), squares
+    return _rate(steps)
 
 
 def copies(rate: Column, doc_id: Column) -> Column:
@@ -189,7 +166,10 @@ def copies(rate: Column, doc_id: Column) -> Column:
 
 
 def mix(docs: DataFrame, model: DomainModel, targets: list[float] | None = None) -> DataFrame:
-    """``doc_id``, ``tokens``, ``posteriors``, ``rate`` and ``copies`` of every row of ``docs``."""
+    """``doc_id``, ``tokens``, ``posteriors``, ``rate`` and ``copies`` of every row of ``docs``.
+
+    A null or empty text has no tokens and even posteriors; its rate follows from these.
+    """
     members = cut_lineage(memberships(docs, model))
     rate = fit_rates(members, targets, names=model.names)
     return members.withColumn("rate", rate).withColumn("copies", copies(F.col("rate"), F.col("doc_id")))

@@ -15,6 +15,14 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % folds
 
 
+def spread_passages(text: Column, chars: int, passages: int = 4) -> Column:
+    """A text of up to ``chars`` characters as it is; of a longer one, passages at even distances from start to end."""
+    size = chars // passages
+    gap = (F.char_length(text) - size) / (passages - 1)
+    parts = [F.substring(text, F.floor(gap * k).cast("int") + 1, F.lit(size)) for k in range(passages)]
+    return F.when(F.char_length(text) <= chars, text).otherwise(F.concat_ws("\n", *parts))
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int
 ) -> tuple[dict[int, list[str]], dict[int, float]]:
@@ -22,7 +30,8 @@ def labelled_texts(
 
     The rows with the smallest hash of ``doc_id`` are taken, so the choice is
     the same in every run, and texts come in the order of that hash, so the first
-    ones are a fair choice, too. Texts are cut to ``max_chars`` for fitting only.
+    ones are a fair choice, too. For fitting only, passages from all over a text stand
+    for one of more than ``max_chars`` characters.
     Null labels, null texts and ids without a document take no part.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
@@ -36,7 +45,7 @@ def labelled_texts(
         docs.where(F.col("text").isNotNull())
         .select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(order.alias("order"), "doc_id", "label", F.substring("text", 1, max_chars).alias("text"))
+        .select(order.alias("order"), "doc_id", "label", spread_passages(F.col("text"), max_chars).alias("text"))
         .collect()
     )
     texts: dict[int, dict[str, None]] = defaultdict(dict)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from streamfold.llm import exact, jaccard, language, licences, mixing, quality, shards, tokens, toxicity
+from streamfold.llm.training import spread_passages
 
 from ..conftest import sf_dir
 
@@ -247,6 +248,30 @@ def test_a_rare_domain_does_not_keep_others_from_their_targets(spark):
     assert np.allclose(got / got.sum(), wanted / wanted.sum(), rtol=0.005)
 
 
+def test_rates_that_fall_to_zero_leave_the_targets_met(spark):
+    shares = [[0.5, 0.5], [0.9, 0.1], [0.1, 0.9]]
+    rows = [(k, 10 + k % 7, shares[k % 3]) for k in range(300)]
+    members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
+    rates = np.array([r[0] for r in members.orderBy("doc_id").select(mixing.fit_rates(members, [0.85, 0.15])).collect()])
+    used = (rates * [r[1] for r in rows]) @ np.array([r[2] for r in rows])
+    assert rates.min() == 0 and used / used.sum() == pytest.approx([0.85, 0.15], rel=0.005)
+
+
+def test_the_mix_counts_tokens_not_spaces(spark):
+    docs = spark.createDataFrame([(1, "今天天气很好，我们去公园散步。"), (2, None), (None, "a b")], "doc_id long, text string")
+    model = mixing.DomainModel(["a"], np.zeros((1, 65_536), np.float32))
+    counted = {r.doc_id: r.tokens for r in mixing.memberships(docs, model).collect()}
+    assert counted[1] > 5 and counted[2] == 0 and counted[None] > 0
+
+
+def test_passages_come_from_the_whole_text(spark):
+    texts = ["a" * 40, "b" * 100 + "é" * 99 + "😀" * 101, None]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    parts = [r[0] for r in df.orderBy("k").select(spread_passages(F.col("text"), 40)).collect()]
+    assert parts[0] == texts[0] and parts[2] in (None, "")
+    assert parts[1].split("\n") == ["b" * 10, "b" * 4 + "é" * 6, "é" * 6 + "😀" * 4, "😀" * 10]
+
+
 def test_targets_out_of_reach_are_reported(spark):
     members = spark.createDataFrame([(1, 10, [0.6, 0.4]), (2, 10, [0.5, 0.5])], "doc_id long, tokens long, posteriors array<double>")
     with pytest.warns(UserWarning, match="b: "):
