@@ -5,8 +5,9 @@ are then joined in two ways. A small set is looked up under the keys of its
 subsets that lack one n-gram: a similar smaller set equals one of them. A large
 set is cut into parts by the hash of each n-gram, more parts than there are
 n-grams in which similar sets of its size can differ, so that they share at least
-one whole part; the inverted lists of parts say which sets do. Which sizes
-count as small depends on the cost of both ways in the data. Sets that meet in
+one whole part; the inverted lists of parts say which sets do. Similar sets share
+many parts, so each set leaves out those that most others have: a passage that many
+texts quote does not bring them together. Which sizes count as small depends on the cost of both ways in the data. Sets that meet in
 some list form a family. A large family is split first: short bit vectors give a
 lower bound of how many n-grams two sets differ in, and only sets that may be
 similar stay together. Within a family the exact similarity of all pairs is worked
@@ -15,15 +16,13 @@ out from inverted lists in memory, in blocks of bounded size.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.llm.batches import SLICE_BYTES, map_slices, text_slices, utf8
@@ -34,12 +33,12 @@ from streamfold.session import cut_lineage
 SMALL = 12
 #: Set sizes from one band to the next grow by a quarter and more; sets of 80 percent in common are at most one band apart.
 BANDS = np.unique(np.append(np.arange(1, 6), np.ceil(5 * 1.26 ** np.arange(1, 110)))).astype(np.int64)
+#: Bits of a part's key that tell the band it was cut for.
+BAND_BITS = 7
 #: N-grams that a part should have to be worth a list entry.
 STRONG = 4
 #: List entries that one task takes together, on average.
 BUCKET_ENTRIES = 100_000
-#: Links found within a batch that travel in one row.
-LINK_ROWS = 65_536
 #: Texts compared with each other at once, and the n-grams they may have in all.
 BLOCK, BLOCK_GRAMS = 2048, 2_000_000
 #: The same for bit vectors, which take a thirtieth of the room.
@@ -208,6 +207,12 @@ def _parts(largest: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return differ + differ // 2 + 3, differ
 
 
+def _common_parts(largest: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its commonest parts a set may leave out, of those that similar sets share at least."""
+    parts, differ = _parts(largest, percent)
+    return (parts - differ) * 7 // 10
+
+
 def part_keys(
     owner: np.ndarray, grams: np.ndarray, size: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -216,12 +221,14 @@ def part_keys(
     Of two similar sets the larger one's band decides how both are cut, so a set
     near the end of its band is also cut as the next band needs it. Parts with few
     n-grams say little, and have no key as long as enough others are left: similar
-    sets share more parts than either leaves out, so also one that both have sent.
+    sets share more parts than either leaves out, here and as too common later on, so
+    also one that both keep. The last bits of a key are the band.
     """
     keys, sets = [], []
     own = np.searchsorted(BANDS, size, side="right") - 1
     for band, able in ((own, size > 0), (own + 1, (size > 0) & (100 * size >= percent * BANDS[own + 1]))):
         parts, differ = _parts(BANDS[band + 1] - 1, percent)
+        weak = parts - differ - _common_parts(BANDS[band + 1] - 1, percent)
         parts = np.where(able, parts, 0)
         first = np.cumsum(parts) - parts
         mine = able[owner]
@@ -233,69 +240,66 @@ def part_keys(
         least = np.zeros(len(size), np.int64)
         for grams_held in range(1, STRONG + 1):
             weaker = np.bincount(of[held < grams_held], minlength=len(size))
-            least[weaker < parts - differ] = grams_held
+            least[weaker < weak] = grams_held
         sent = held >= least[of]
         place = (np.arange(total) - first[of]).astype(_U) + band[of].astype(_U) * _U(1 << 32)
-        keys.append(_mixed(value + _mixed(place))[sent])
+        keys.append((_mixed(value + _mixed(place)) << _U(BAND_BITS) | band[of].astype(_U))[sent])
         sets.append(of[sent])
     return np.concatenate(keys), np.concatenate(sets)
 
 
-def _joined(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One entry for each key, and links from every other set under the key to the one in that entry."""
+def _shared(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries whose key several sets have, each once, and how many have it."""
     order = np.lexsort((sets, keys))
     keys, sets = keys[order], sets[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    head = sets[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else sets
-    other = sets != head
-    links = np.unique(np.column_stack([sets[other], head[other]]), axis=0)
-    return keys[new], sets[new], links[:, 0], links[:, 1]
+    new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+    keys, sets = keys[new], sets[new]
+    _, at, count = np.unique(keys, return_inverse=True, return_counts=True)
+    several = count[at] > 1
+    return keys[several], sets[several], count[at][several]
 
 
 def _meetings(docs: DataFrame, words: int, percent: int, least: int, total: int) -> DataFrame:
-    """Links ``a``, ``b`` between the hashes of sets that have a part in common.
+    """Links ``a``, ``b`` between the hashes of sets that have a part in common, but for each set's commonest parts.
 
-    List entries travel packed, one row for each batch and range of keys. Sets
-    that meet within a batch are linked there, so a part that very many sets have
-    is sent once for each batch. Those links are complete: each row of them has a
-    bucket of its own, below 0, so no task has to hold more than one row at once.
+    List entries travel packed, one row for each batch and range of keys, until it is
+    known which parts several sets have.
     """
     bits = max(1, int(np.log2(total * 0.4 / BUCKET_ENTRIES + 1)) + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = itertools.count(-1 - (TaskContext.get().partitionId() << 32), -1)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 owner, grams, size, one = _sets(part, words)
-                listed = (size >= least)[owner]
-                keys, sets = part_keys(owner[listed], grams[listed], np.where(size >= least, size, 0), percent)
-                keys, heads, a, b = _joined(keys, one[sets].view(np.int64))
+                first = np.zeros(len(size), bool)
+                first[np.unique(one, return_index=True)[1]] = True
+                listed = first & (size >= least)
+                mine = listed[owner]
+                keys, sets = part_keys(owner[mine], grams[mine], np.where(listed, size, 0), percent)
+                order = np.argsort(keys)
+                keys, sets = keys[order], one[sets[order]]
                 ends = np.searchsorted(keys >> _U(64 - bits), np.arange(1, 1 << bits).astype(_U))
                 rows = [
-                    (k, x.tobytes(), y.tobytes())
-                    for k, (x, y) in enumerate(zip(np.split(keys, ends), np.split(heads, ends), strict=True))
+                    {"bucket": k, "x": x.tobytes(), "y": y.tobytes()}
+                    for k, (x, y) in enumerate(zip(np.split(keys, ends), np.split(sets, ends), strict=True))
                     if len(x)
                 ]
-                rows += [
-                    (next(own), a[k : k + LINK_ROWS].tobytes(), b[k : k + LINK_ROWS].tobytes())
-                    for k in range(0, len(a), LINK_ROWS)
-                ]
                 yield pa.RecordBatch.from_pylist(
-                    [{"bucket": k, "x": x, "y": y} for k, x, y in rows],
-                    schema=pa.schema([("bucket", pa.int64()), ("x", pa.binary()), ("y", pa.binary())]),
+                    rows, schema=pa.schema([("bucket", pa.int64()), ("x", pa.binary()), ("y", pa.binary())])
                 )
 
     def meet(bucket: pa.Table) -> pa.Table:
-        x, y = (b"".join(bucket.column(c).to_pylist()) for c in ("x", "y"))
-        if bucket.column("bucket")[0].as_py() < 0:
-            a, b = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
-        else:
-            a, b = _joined(np.frombuffer(x, _U), np.frombuffer(y, np.int64))[2:]
-        return pa.table({"a": a, "b": b})
+        x, y = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), np.int64) for c in ("x", "y"))
+        return pa.table(dict(zip(("key", "node", "sets"), _shared(x, y), strict=True)))
 
     dealt = docs.select("text").mapInArrow(deal, "bucket long, x binary, y binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    shared = dealt.groupBy("bucket").applyInArrow(meet, "key long, node long, sets long")
+    band = F.col("key").bitwiseAND((1 << BAND_BITS) - 1).cast("int")
+    common = F.lit(_common_parts(BANDS[1:] - 1, percent).tolist())
+    place = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("sets"), "key"))
+    rare = shared.withColumn("place", place).where(F.col("place") > F.element_at(common, band + 1))
+    return rare.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")).where("a <> b")
 
 
 def _compare(percent: int):

@@ -111,6 +111,16 @@ def test_links_within_batches_are_spread_over_tasks(spark):
     assert len(held) > 3 and max(held) < sum(held) / 2
 
 
+def test_a_passage_that_many_texts_quote_does_not_bring_them_together(spark):
+    quoted = " ".join(f"q{k}" for k in range(60))
+    own = [" ".join(f"t{n}w{k}" for k in range(240)) for n in range(200)]  # made-up words, no two texts share one
+    texts = [f"{t} {quoted}" for t in own] + [f"{own[0]} {quoted} more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met = jaccard._meetings(docs, 5, 80, 1, 201 * 296).select("a", "b").distinct().collect()
+    assert len(met) == 1
+    assert _rows(jaccard.similar_texts(docs), "component_id") == {k: (k % 200,) for k in range(201)}
+
+
 def test_bit_vectors_differ_in_no_more_bits_than_sets_in_ngrams():
     draw = np.random.default_rng(3)
     grams = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
