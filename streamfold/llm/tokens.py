@@ -15,6 +15,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -27,8 +28,8 @@ from streamfold.llm.batches import map_slices
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Longest stretch, in characters, that is encoded in one piece.
 LEAF = 4096
-#: Words whose tokens a task remembers.
-REMEMBERED = 50_000
+#: Words whose tokens a task remembers, about 300 bytes each; a few megabytes of text have more than 100,000.
+REMEMBERED = 250_000
 
 
 #: Words of Latin letters, digits and signs, which every rule below treats alike in Python and in the tokenizer.
@@ -55,6 +56,19 @@ def _split_pattern(described: dict):
     return None
 
 
+class _Words(dict):
+    """What ``find`` gives for a word, remembered for short ones."""
+
+    def __init__(self, find: Callable[[str], tuple[bytes, bytes] | None]):
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+        found = self.find(word)
+        if len(word) <= 64:
+            self[word] = found
+        return found
+
+
 class Codec:
     """Encodes and decodes like the tokenizer that ``spec`` (its JSON text) describes."""
 
@@ -72,7 +86,7 @@ class Codec:
         self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self.split = _split_pattern(described)
         self.names = {i: t for t, i in self.whole.get_vocab(with_added_tokens=True).items()}
-        self.words: dict[str, tuple[int, bytes, bytes]] = {}
+        self.words = _Words(self._word)
         self.pieces: dict[str, list[int]] = {}
 
     def ids(self, word: str) -> list[int]:
@@ -121,30 +135,22 @@ class Codec:
                 return left[: len(left) - len(a)] + window + right[len(b) :]
             size *= 2
 
-    def _remember(self, word: str) -> tuple[int, bytes, bytes]:
+    def _word(self, word: str) -> tuple[bytes, bytes] | None:
+        """Ids as text and decoded text of a word; None if it has no tokens."""
         if len(self.words) >= REMEMBERED:
             self.words.clear()
             self.pieces.clear()
         ids = self.ids(word)
-        known = (
-            len(ids),
-            " ".join(map(str, ids)).encode(),
-            " ".join([self.names[i] for i in ids]).encode(),
-        )
-        if len(word) <= 64:
-            self.words[word] = known
-        return known
+        return (" ".join(map(str, ids)).encode(), " ".join([self.names[i] for i in ids]).encode()) if ids else None
 
     def encode(self, text: str) -> tuple[int, bytes, bytes]:
         """Number of tokens, ids as text, and decoded text, of a whole text."""
-        known, remember = self.words.get, self._remember
-        parts = [known(w) or remember(w) for w in text.replace("\n", " ").split(" ") if w]
-        parts = [p for p in parts if p[0]]
-        return (
-            sum(p[0] for p in parts),
-            b" ".join([p[1] for p in parts]),
-            b" ".join([p[2] for p in parts]),
-        )
+        words = text.replace("\n", " ").split(" ")
+        found = [*filter(None, map(self.words.__getitem__, words))]
+        if not found:
+            return 0, b"", b""
+        ids, decoded = map(b" ".join, zip(*found, strict=True))
+        return ids.count(b" ") + 1, ids, decoded
 
 
 def read_tokenizer(file: str | None = None) -> str:

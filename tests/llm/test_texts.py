@@ -1,15 +1,18 @@
 """Text operators against brute force and exact round trips, on small rows with odd ones among them."""
 
 import hashlib
+import itertools
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from streamfold.llm import exact, jaccard, language, licences, mixing, quality, shards, tokens, toxicity
+from streamfold.llm.batches import utf8
 from streamfold.llm.training import spread_passages
 
 from ..conftest import sf_dir
@@ -144,6 +147,24 @@ def test_joined_halves_equal_one_encoding():
             assert codec.ids(word) == codec.whole.encode(word, add_special_tokens=False).ids
 
 
+def test_posteriors_count_the_pairs_of_each_text_alone():
+    texts = ["", "ab", "x", "abab", None, "b", "bca", ""]
+    table = np.random.default_rng(4).normal(size=(3, 65_536)).astype(np.float32)
+    found = mixing.DomainModel(["p", "q", "r"], table, 1.0).posteriors(*utf8(pa.array(texts)))
+    for text, got in zip(texts, found, strict=True):
+        pairs = [256 * a + b for a, b in itertools.pairwise((text or "").encode())]
+        odds = np.exp(table[:, pairs].astype(float).mean(axis=1)) if pairs else np.ones(3)
+        assert np.allclose(got, odds / odds.sum())
+
+
+def test_words_of_a_varied_text_are_encoded_once(monkeypatch):
+    codec = tokens.Codec(tokens.read_tokenizer())
+    text = " ".join(f"w{k}" for k in range(100_000)) + "  \n w1"
+    first = codec.encode(text)
+    monkeypatch.setattr(codec, "ids", None)
+    assert codec.encode(text) == first
+
+
 def test_tokens_and_decoded_text_equal_the_tokenizer(odd, none):
     spec = tokens.read_tokenizer()
     whole = tokens.Tokenizer.from_str(spec)
