@@ -37,12 +37,12 @@ class DomainModel:
         codes = raw[:-1].astype(np.int32) * 256 + raw[1:] if len(raw) > 1 else np.empty(0, np.int32)
         sizes = np.diff(ends)
         mean = np.zeros((len(sizes), len(self.names)))
-        for k, table in enumerate(self.pairs):
-            sums = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
-            last = np.maximum(ends[1:] - 1, ends[:-1])
-            mean[:, k] = (sums[np.minimum(last, len(codes))] - sums[np.minimum(ends[:-1], len(codes))]) / np.maximum(
-                sizes - 1, 1
-            )
+        able = np.flatnonzero(sizes > 1)
+        # Sums over the pairs within a text take turns with those over the pairs between two texts.
+        cuts = np.column_stack([ends[able], ends[able + 1] - 1]).ravel()
+        cuts = cuts[cuts < len(codes)]
+        for k, table in enumerate(self.pairs if len(able) else []):
+            mean[able, k] = np.add.reduceat(table.take(codes), cuts, dtype=np.float64)[::2] / (sizes[able] - 1)
         odds = np.exp(self.sharpness * (mean - mean.max(axis=1, keepdims=True)))
         return odds / odds.sum(axis=1, keepdims=True)
 
