@@ -295,11 +295,23 @@ def _meetings(docs: DataFrame, words: int, percent: int, least: int, total: int)
 
     dealt = docs.select("text").mapInArrow(deal, "bucket long, x binary, y binary")
     shared = dealt.groupBy("bucket").applyInArrow(meet, "key long, node long, sets long")
-    band = F.col("key").bitwiseAND((1 << BAND_BITS) - 1).cast("int")
+    shared = shared.withColumn("band", F.col("key").bitwiseAND((1 << BAND_BITS) - 1).cast("int"))
     common = F.lit(_common_parts(BANDS[1:] - 1, percent).tolist())
-    place = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("sets"), "key"))
-    rare = shared.withColumn("place", place).where(F.col("place") > F.element_at(common, band + 1))
-    return rare.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")).where("a <> b")
+    by_sets = Window.partitionBy("node", "band").orderBy(F.desc("sets"), "key")
+    rare = shared.withColumn("place", F.row_number().over(by_sets)).where(F.col("place") > F.element_at(common, F.col("band") + 1))
+    main = F.max(F.struct("sets", "key")).over(Window.partitionBy("node", "band"))
+    # Sets with the same main part are linked by it, so of those that also share another part, one is linked there.
+    by_main = Window.partitionBy("key").orderBy("main", "node")
+    return (
+        rare.withColumn("main", main["key"])
+        .select(
+            F.col("node").alias("a"),
+            F.first("node").over(by_main).alias("b"),
+            ((F.col("key") == F.col("main")) | (F.lag("main").over(by_main) != F.col("main"))).alias("needed"),
+        )
+        .where("needed AND a <> b")
+        .select("a", "b")
+    )
 
 
 def _compare(percent: int):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from streamfold.llm import exact, jaccard, language, licences, mixing, quality, shards, tokens, toxicity
 from streamfold.llm.batches import utf8
+from streamfold.llm.components import joined
 from streamfold.llm.training import spread_passages
 
 from ..conftest import sf_dir
@@ -124,6 +125,20 @@ def test_a_passage_that_many_texts_quote_does_not_bring_them_together(spark):
     assert _rows(jaccard.similar_texts(docs), "component_id") == {k: (k % 200,) for k in range(201)}
 
 
+def test_near_copies_are_not_linked_once_for_every_part_they_share(spark):
+    draw = random.Random(9)
+    texts = []
+    for k in range(300):  # made-up near copies of one text, each with a word of its own
+        copy = [f"w{j}" for j in range(300)]
+        copy[draw.randrange(300)] = f"own{k}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met = jaccard._meetings(docs, 5, 80, 1, 300 * 296).select("a", "b").collect()
+    assert len(met) < 10 * len(texts)
+    nodes, _ = joined(*np.array(met).T)
+    assert len(nodes) == len(texts) - 1  # all but the one that names the group
+
+
 def test_bit_vectors_differ_in_no_more_bits_than_sets_in_ngrams():
     draw = np.random.default_rng(3)
     grams = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
